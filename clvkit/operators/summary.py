@@ -39,21 +39,30 @@ SUMMARY_COLUMNS = [
 VALIDATION_COLUMNS = SUMMARY_COLUMNS + ["actual_future_purchases"]
 
 
-def dated_orders(clean: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
-    """Orders of all clean timed lines with ``order_value``, ``period`` and ``split_ts``.
+def rollup_orders(clean: DataFrame) -> DataFrame:
+    """Revenue of clean timed lines summed per (customer, invoice, timestamp).
 
     Lines with a NULL invoice number form groups of their own here; they only
     feed the split bounds and are dropped by the order-level operators.
     """
-    orders = (
+    return (
         clean.where(F.col("invoice_ts").isNotNull())
         .groupBy("customer_id", "invoice_no", "invoice_ts")
         .agg(F.sum("revenue").alias("order_value"))
     )
+
+
+def tag_periods(orders: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
+    """Orders with ``split_ts`` and ``period`` from bounds over their own times."""
     bounds = split_bounds(orders, settings=settings).select("split_ts")
     return orders.crossJoin(F.broadcast(bounds)).withColumn("period", period_of())
 
 
+def dated_orders(clean: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
+    """Orders of all clean timed lines with ``order_value``, ``period`` and ``split_ts``."""
+    return tag_periods(rollup_orders(clean), settings)
+
+
 def order_rollup(clean: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
     """Train-period orders: revenue summed per (customer, invoice, timestamp)."""
     return (
@@ -69,7 +78,12 @@ def customer_activity(clean: DataFrame, settings: ValuationSettings = DEFAULTS)
     Includes customers with no train orders (their train columns are NULL);
     ``customer_summary`` filters them out.
     """
-    orders = dated_orders(clean, settings).where(F.col("invoice_no").isNotNull())
+    return activity_from_orders(rollup_orders(clean), settings)
+
+
+def activity_from_orders(orders: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
+    """``customer_activity`` from rolled-up orders (see ``rollup_orders``)."""
+    orders = tag_periods(orders, settings).where(F.col("invoice_no").isNotNull())
     per_invoice = orders.groupBy("customer_id", "invoice_no", "period").agg(
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
@@ -119,6 +133,13 @@ def validation_summary(clean: DataFrame, settings: ValuationSettings = DEFAULTS)
     )
 
 
+def validation_from_orders(orders: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
+    """The validation summary from rolled-up orders (see ``rollup_orders``)."""
+    return _kept(activity_from_orders(orders, settings)).select(
+        *SUMMARY_COLUMNS, F.col("holdout_purchases").alias("actual_future_purchases")
+    )
+
+
 def holdout_purchases(clean: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
     """Distinct holdout invoices of each summary customer that has any."""
     return (

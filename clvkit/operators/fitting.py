@@ -28,7 +28,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clvkit.functions.special import digamma, log_gamma, py_digamma, py_trigamma, trigamma
+from clvkit.functions.special import py_digamma, py_trigamma
 from clvkit.operators.params import BGNBDParams, FitResult, GammaGammaParams
 from clvkit.session import cut_lineage
 from clvkit.settings import DEFAULTS, ValuationSettings
@@ -44,123 +44,182 @@ def _sym(h: dict[tuple[int, int], float], k: int) -> np.ndarray:
     return out
 
 
-def _bgnbd_sums(data: DataFrame, theta: Sequence[float]) -> tuple[int, float, np.ndarray, np.ndarray]:
-    """Per-customer sums of the BG/NBD log-likelihood, gradient and Hessian.
+def _lgamma(z: np.ndarray) -> np.ndarray:
+    return np.array([math.lgamma(float(v)) for v in np.ravel(z)]).reshape(np.shape(z))
 
-    Terms that depend on the parameters only are added on the driver.
+
+def _digamma(z: np.ndarray) -> np.ndarray:
+    return np.array([py_digamma(float(v)) for v in np.ravel(z)]).reshape(np.shape(z))
+
+
+def _trigamma(z: np.ndarray) -> np.ndarray:
+    return np.array([py_trigamma(float(v)) for v in np.ravel(z)]).reshape(np.shape(z))
+
+
+def frequency_histogram(data: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct repeat-purchase counts and how many customers have each.
+
+    Every log-gamma term of both likelihoods depends on the parameters and x
+    only, so it is evaluated once per distinct x on the driver.  Distinct
+    counts x_1 < x_2 < ... sum to at most the number of orders, so there are at
+    most sqrt(2 * orders) of them: a few thousand even for 10^12 orders.
     """
-    r, alpha, a, b = (F.lit(float(v)) for v in theta)
+    rows = data.groupBy("x").agg(F.count(F.lit(1)).alias("n")).collect()
+    xs = np.array([float(r["x"]) for r in rows])
+    ns = np.array([float(r["n"]) for r in rows])
+    return xs, ns
+
+
+def _staged(data: DataFrame, stages: list[dict[str, Column]]) -> DataFrame:
+    """Add named columns stage by stage, so each stage refers to the previous by name.
+
+    Catalyst keeps a non-trivial expression used several times as one column
+    instead of copying it into every consumer.
+    """
+    out = data
+    for stage in stages:
+        out = out.select("*", *[c.alias(n) for n, c in stage.items()])
+    return out
+
+
+def _bgnbd_evaluate(data: DataFrame, hist, theta: Sequence[float]) -> tuple[int, float, np.ndarray, np.ndarray]:
+    """Sum of the BG/NBD log-likelihood with its gradient and Hessian.
+
+    The log-sum-exp term and its derivatives are summed by Spark; the
+    log-gamma terms come from the frequency histogram.
+    """
+    rf, alphaf, af, bf = (float(v) for v in theta)
+    r, alpha, a, b = (F.lit(v) for v in (rf, alphaf, af, bf))
     x, tx, T = F.col("x"), F.col("tx"), F.col("T")
-    rep = x > 0
     one = F.lit(1.0)
-    u = -(r + x) * F.log(alpha + T)
+    rep = x > 0
     bx1 = F.when(rep, b + x - one).otherwise(one)
-    w = F.log(a) - F.log(bx1) - (r + x) * F.log(alpha + tx)
-    hi = F.greatest(u, w)
-    lse = F.when(rep, hi + F.log1p(F.exp(-F.abs(u - w)))).otherwise(u)
-    rho = F.when(rep, one / (one + F.exp(u - w))).otherwise(F.lit(0.0))
-    du = [-F.log(alpha + T), -(r + x) / (alpha + T), F.lit(0.0), F.lit(0.0)]
-    dw = [-F.log(alpha + tx), -(r + x) / (alpha + tx), one / a, -one / bx1]
-    d2u = {(0, 1): -one / (alpha + T), (1, 1): (r + x) / ((alpha + T) * (alpha + T))}
+    staged = _staged(
+        data,
+        [
+            {
+                "aT": alpha + T,
+                "atx": alpha + tx,
+                "bx1": bx1,
+            },
+            {
+                "u": -(r + x) * F.log(F.col("aT")),
+                "w": F.log(a) - F.log(F.col("bx1")) - (r + x) * F.log(F.col("atx")),
+            },
+            {
+                "rho": F.when(rep, one / (one + F.exp(F.col("u") - F.col("w")))).otherwise(F.lit(0.0)),
+                "lse": F.when(
+                    rep,
+                    F.greatest("u", "w") + F.log1p(F.exp(-F.abs(F.col("u") - F.col("w")))),
+                ).otherwise(F.col("u")),
+                "du0": -F.log(F.col("aT")),
+                "du1": -(r + x) / F.col("aT"),
+                "dw0": -F.log(F.col("atx")),
+                "dw1": -(r + x) / F.col("atx"),
+                "dw2": one / a,
+                "dw3": -one / F.col("bx1"),
+            },
+        ],
+    )
+    rho = F.col("rho")
+    du = [F.col("du0"), F.col("du1"), F.lit(0.0), F.lit(0.0)]
+    dw = [F.col("dw0"), F.col("dw1"), F.col("dw2"), F.col("dw3")]
+    d2u = {(0, 1): -one / F.col("aT"), (1, 1): (r + x) / (F.col("aT") * F.col("aT"))}
     d2w = {
-        (0, 1): -one / (alpha + tx),
-        (1, 1): (r + x) / ((alpha + tx) * (alpha + tx)),
+        (0, 1): -one / F.col("atx"),
+        (1, 1): (r + x) / (F.col("atx") * F.col("atx")),
         (2, 2): -one / (a * a),
-        (3, 3): one / (bx1 * bx1),
+        (3, 3): one / (F.col("bx1") * F.col("bx1")),
     }
-    diff = [dw[i] - du[i] for i in range(4)]
-    grad = [(one - rho) * du[i] + rho * dw[i] for i in range(4)]
     pairs = [(i, j) for i in range(4) for j in range(i, 4)]
-    hess = {}
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("lse").alias("l")]
+    for i in range(4):
+        aggs.append(F.sum((one - rho) * du[i] + rho * dw[i]).alias(f"g{i}"))
     for i, j in pairs:
-        h = rho * (one - rho) * diff[i] * diff[j]
+        h = rho * (one - rho) * (dw[i] - du[i]) * (dw[j] - du[j])
         if (i, j) in d2u:
             h = h + (one - rho) * d2u[(i, j)]
         if (i, j) in d2w:
             h = h + rho * d2w[(i, j)]
-        hess[(i, j)] = h
-    # lnG(r+x) + lnG(b+x) - lnG(a+b+x) and their derivatives
-    grad[0] = grad[0] + digamma(r + x)
-    grad[2] = grad[2] - digamma(a + b + x)
-    grad[3] = grad[3] + digamma(b + x) - digamma(a + b + x)
-    hess[(0, 0)] = hess[(0, 0)] + trigamma(r + x)
-    hess[(2, 2)] = hess[(2, 2)] - trigamma(a + b + x)
-    hess[(2, 3)] = hess[(2, 3)] - trigamma(a + b + x)
-    hess[(3, 3)] = hess[(3, 3)] + trigamma(b + x) - trigamma(a + b + x)
-    value = log_gamma(r + x) + log_gamma(b + x) - log_gamma(a + b + x) + lse
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(value).alias("l")]
-    aggs += [F.sum(g).alias(f"g{i}") for i, g in enumerate(grad)]
-    aggs += [F.sum(hess[p]).alias(f"h{p[0]}{p[1]}") for p in pairs]
-    row = data.agg(*aggs).first()
+        aggs.append(F.sum(h).alias(f"h{i}{j}"))
+    row = staged.agg(*aggs).first()
     n = int(row["n"])
-    g = np.array([row[f"g{i}"] for i in range(4)], dtype=float)
-    h = _sym({p: row[f"h{p[0]}{p[1]}"] for p in pairs}, 4)
-    return n, float(row["l"]), g, h
+    lse_sum = float(row["l"]) if row["l"] is not None else 0.0
+    g = np.array([row[f"g{i}"] or 0.0 for i in range(4)], dtype=float)
+    h = _sym({p: row[f"h{p[0]}{p[1]}"] or 0.0 for p in pairs}, 4)
 
-
-def _bgnbd_evaluate(data: DataFrame, theta: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:
-    r, alpha, a, b = (float(v) for v in theta)
-    n, l, g, h = _bgnbd_sums(data, theta)
-    l += n * (-math.lgamma(r) + r * math.log(alpha) + math.lgamma(a + b) - math.lgamma(b))
-    g = g + n * np.array(
+    xs, ns = hist
+    l = lse_sum + float(ns @ (_lgamma(rf + xs) + _lgamma(bf + xs) - _lgamma(af + bf + xs)))
+    l += n * (-math.lgamma(rf) + rf * math.log(alphaf) + math.lgamma(af + bf) - math.lgamma(bf))
+    dg_r, dg_b, dg_ab = _digamma(rf + xs), _digamma(bf + xs), _digamma(af + bf + xs)
+    tg_r, tg_b, tg_ab = _trigamma(rf + xs), _trigamma(bf + xs), _trigamma(af + bf + xs)
+    g = g + np.array(
         [
-            -py_digamma(r) + math.log(alpha),
-            r / alpha,
-            py_digamma(a + b),
-            py_digamma(a + b) - py_digamma(b),
+            ns @ dg_r + n * (-py_digamma(rf) + math.log(alphaf)),
+            n * rf / alphaf,
+            -(ns @ dg_ab) + n * py_digamma(af + bf),
+            ns @ (dg_b - dg_ab) + n * (py_digamma(af + bf) - py_digamma(bf)),
         ]
     )
-    t_ab = py_trigamma(a + b)
-    h = h + n * np.array(
+    t_ab = py_trigamma(af + bf)
+    s_ab = float(ns @ tg_ab)
+    h = h + np.array(
         [
-            [-py_trigamma(r), 1.0 / alpha, 0.0, 0.0],
-            [1.0 / alpha, -r / (alpha * alpha), 0.0, 0.0],
-            [0.0, 0.0, t_ab, t_ab],
-            [0.0, 0.0, t_ab, t_ab - py_trigamma(b)],
+            [ns @ tg_r - n * py_trigamma(rf), n / alphaf, 0.0, 0.0],
+            [n / alphaf, -n * rf / (alphaf * alphaf), 0.0, 0.0],
+            [0.0, 0.0, n * t_ab - s_ab, n * t_ab - s_ab],
+            [0.0, 0.0, n * t_ab - s_ab, n * (t_ab - py_trigamma(bf)) + float(ns @ tg_b) - s_ab],
         ]
     )
     return n, l, g, h
 
 
-def _gamma_gamma_evaluate(data: DataFrame, theta: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:
-    p, q, v = (F.lit(float(t)) for t in theta)
-    x, m = F.col("x"), F.col("m")
+def _gamma_gamma_evaluate(data: DataFrame, hist, consts, theta: Sequence[float]) -> tuple[int, float, np.ndarray, np.ndarray]:
+    """Sum of the Gamma-Gamma log-likelihood with its gradient and Hessian.
+
+    Spark sums only the terms in ``ln(x m + v)``; the terms in ``ln m`` and
+    ``ln x`` are fixed sums computed once, the log-gamma terms come from the
+    frequency histogram.
+    """
+    pf, qf, vf = (float(t) for t in theta)
+    p, q, v = (F.lit(t) for t in (pf, qf, vf))
+    x = F.col("x")
     one = F.lit(1.0)
-    px = p * x
-    s = x * m + v
-    value = (
-        log_gamma(px + q)
-        - log_gamma(px)
-        + (px - one) * F.log(m)
-        + px * F.log(x)
-        - (px + q) * F.log(s)
-    )
-    dpsi = digamma(px + q)
-    tpsi = trigamma(px + q)
-    grad = [
-        x * (dpsi - digamma(px) + F.log(m) + F.log(x) - F.log(s)),
-        dpsi - F.log(s),
-        -(px + q) / s,
-    ]
-    hess = {
-        (0, 0): x * x * (tpsi - trigamma(px)),
-        (0, 1): x * tpsi,
-        (0, 2): -x / s,
-        (1, 1): tpsi,
-        (1, 2): -one / s,
-        (2, 2): (px + q) / (s * s),
-    }
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(value).alias("l")]
-    aggs += [F.sum(gi).alias(f"g{i}") for i, gi in enumerate(grad)]
-    aggs += [F.sum(hv).alias(f"h{i}{j}") for (i, j), hv in hess.items()]
-    row = data.agg(*aggs).first()
+    staged = _staged(data, [{"s": x * F.col("m") + v}, {"ls": F.log(F.col("s")), "k": p * x + q}])
+    s, ls, k = F.col("s"), F.col("ls"), F.col("k")
+    row = staged.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(k * ls).alias("k_ls"),
+        F.sum(x * ls).alias("x_ls"),
+        F.sum(ls).alias("ls"),
+        F.sum(k / s).alias("k_s"),
+        F.sum(x / s).alias("x_s"),
+        F.sum(one / s).alias("inv_s"),
+        F.sum(k / (s * s)).alias("k_s2"),
+    ).first()
     n = int(row["n"])
-    pf, qf, vf = (float(t) for t in theta)
-    l = float(row["l"]) + n * (-math.lgamma(qf) + qf * math.log(vf))
-    g = np.array([row[f"g{i}"] for i in range(3)], dtype=float)
-    g = g + n * np.array([0.0, -py_digamma(qf) + math.log(vf), qf / vf])
-    h = _sym({k: row[f"h{k[0]}{k[1]}"] for k in hess}, 3)
-    h = h + n * np.array([[0.0, 0.0, 0.0], [0.0, -py_trigamma(qf), 1.0 / vf], [0.0, 1.0 / vf, -qf / (vf * vf)]])
+    sums = {c: float(row[c] or 0.0) for c in ("k_ls", "x_ls", "ls", "k_s", "x_s", "inv_s", "k_s2")}
+    xs, ns = hist
+    sum_xlnm, sum_lnm, sum_xlnx = consts
+    px = pf * xs
+    l = float(ns @ (_lgamma(px + qf) - _lgamma(px)))
+    l += n * (-math.lgamma(qf) + qf * math.log(vf)) + pf * sum_xlnm - sum_lnm + pf * sum_xlnx - sums["k_ls"]
+    d_pq, d_p = _digamma(px + qf), _digamma(px)
+    t_pq, t_p = _trigamma(px + qf), _trigamma(px)
+    g = np.array(
+        [
+            float(ns @ (xs * (d_pq - d_p))) + sum_xlnm + sum_xlnx - sums["x_ls"],
+            float(ns @ d_pq) - n * py_digamma(qf) + n * math.log(vf) - sums["ls"],
+            n * qf / vf - sums["k_s"],
+        ]
+    )
+    h = np.array(
+        [
+            [float(ns @ (xs * xs * (t_pq - t_p))), float(ns @ (xs * t_pq)), -sums["x_s"]],
+            [float(ns @ (xs * t_pq)), float(ns @ t_pq) - n * py_trigamma(qf), n / vf - sums["inv_s"]],
+            [-sums["x_s"], n / vf - sums["inv_s"], -n * qf / (vf * vf) + sums["k_s2"]],
+        ]
+    )
     return n, l, g, h
 
 
@@ -249,8 +308,9 @@ def fit_bgnbd(
     data = cut_lineage(
         base.select("x", (F.col("tx") / scale).alias("tx"), (F.col("T") / scale).alias("T"))
     )
+    hist = frequency_histogram(data)
     theta, f, converged, it = newton_minimise(
-        lambda th: _bgnbd_evaluate(data, th), np.full(4, 0.1), settings.penalty, max_iter, tol
+        lambda th: _bgnbd_evaluate(data, hist, th), np.full(4, 0.1), settings.penalty, max_iter, tol
     )
     r, alpha, a, b = (float(v) for v in theta)
     return FitResult(BGNBDParams(r, alpha * scale, a, b), f, converged, it)
@@ -268,8 +328,15 @@ def fit_gamma_gamma(
             F.col("frequency").cast("double").alias("x"), F.col("monetary").cast("double").alias("m")
         )
     )
+    hist = frequency_histogram(data)
+    c = data.agg(
+        F.sum(F.col("x") * F.log("m")).alias("xlnm"),
+        F.sum(F.log("m")).alias("lnm"),
+        F.sum(F.col("x") * F.log("x")).alias("xlnx"),
+    ).first()
+    consts = (float(c["xlnm"] or 0.0), float(c["lnm"] or 0.0), float(c["xlnx"] or 0.0))
     theta, f, converged, it = newton_minimise(
-        lambda th: _gamma_gamma_evaluate(data, th), np.full(3, 0.1), settings.penalty, max_iter, tol
+        lambda th: _gamma_gamma_evaluate(data, hist, consts, th), np.full(3, 0.1), settings.penalty, max_iter, tol
     )
     p, q, v = (float(t) for t in theta)
     return FitResult(GammaGammaParams(p, q, v), f, converged, it)
@@ -285,7 +352,7 @@ def bgnbd_objective(summary: DataFrame, params: BGNBDParams, penalty: float = 0.
     scale = float(base.agg(F.max("T")).first()[0])
     data = base.select("x", (F.col("tx") / scale).alias("tx"), (F.col("T") / scale).alias("T"))
     theta = np.array([params.r, params.alpha / scale, params.a, params.b])
-    n, l, _, _ = _bgnbd_evaluate(data, theta)
+    n, l, _, _ = _bgnbd_evaluate(data, frequency_histogram(data), theta)
     return -l / n + penalty * float(theta @ theta)
 
 

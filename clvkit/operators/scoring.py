@@ -27,23 +27,30 @@ cloudpickle.register_pickle_by_value(H)
 
 Params = Mapping[str, Column]
 
-_X = F.col("frequency").cast("double")
-_TX = F.col("recency").cast("double")
-_T = F.col("tenure").cast("double")
-_M = F.col("monetary")
+
+def _x() -> Column:
+    return F.col("frequency").cast("double")
+
+
+def _tx() -> Column:
+    return F.col("recency").cast("double")
+
+
+def _t() -> Column:
+    return F.col("tenure").cast("double")
 
 
 def prob_alive_col(bg: Params) -> Column:
-    return bgnbd.prob_alive(_X, _TX, _T, bg["r"], bg["alpha"], bg["a"], bg["b"])
+    return bgnbd.prob_alive(_x(), _tx(), _t(), bg["r"], bg["alpha"], bg["a"], bg["b"])
 
 
 def expected_purchases_col(bg: Params, days) -> Column:
     t = days if isinstance(days, Column) else F.lit(float(days))
-    return bgnbd.expected_purchases(t.cast("double"), _X, _TX, _T, bg["r"], bg["alpha"], bg["a"], bg["b"])
+    return bgnbd.expected_purchases(t.cast("double"), _x(), _tx(), _t(), bg["r"], bg["alpha"], bg["a"], bg["b"])
 
 
 def expected_order_value_col(gg: Params) -> Column:
-    return gamma_gamma.expected_order_value(_X, _M, gg["p"], gg["q"], gg["v"])
+    return gamma_gamma.expected_order_value(_x(), F.col("monetary"), gg["p"], gg["q"], gg["v"])
 
 
 def _horizons(settings: ValuationSettings) -> tuple[float, ...]:
@@ -51,7 +58,7 @@ def _horizons(settings: ValuationSettings) -> tuple[float, ...]:
 
 
 def _model_inputs(bg: Params) -> list[Column]:
-    return [_X, _TX, _T, bg["r"], bg["alpha"], bg["a"], bg["b"]]
+    return [_x(), _tx(), _t(), bg["r"], bg["alpha"], bg["a"], bg["b"]]
 
 
 def discounted_purchases_col(bg: Params, settings: ValuationSettings = DEFAULTS) -> Column:

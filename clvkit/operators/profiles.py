@@ -64,3 +64,41 @@ def customer_base_profile(summary: DataFrame) -> DataFrame:
         F.avg("monetary").alias("avg_monetary"),
         F.avg("tenure").alias("avg_tenure"),
     )
+
+
+def _reference_sql():
+    from clvkit.operators.summary import PREPARED_CTES_SQL
+
+    return PREPARED_CTES_SQL
+
+
+# Reference SQL (DuckDB dialect): the input profile.
+DATASET_PROFILE_SQL = f"""WITH {_reference_sql()}
+SELECT (SELECT count(*) FROM invoice_lines)::BIGINT AS raw_lines,
+       count(*)::BIGINT AS clean_lines,
+       count(DISTINCT customer_id)::BIGINT AS customers,
+       CAST(min(invoice_ts) AS DATE) AS first_date,
+       CAST(max(invoice_ts) AS DATE) AS last_date,
+       sum(revenue) AS clean_revenue
+FROM clean
+"""
+
+# Reference SQL: the customer base profile.
+CUSTOMER_BASE_PROFILE_SQL = f"""WITH {_reference_sql()}
+SELECT count(*)::BIGINT AS customers,
+       count_if(frequency = 0)::BIGINT AS one_time_buyers,
+       count_if(frequency > 0)::BIGINT AS repeat_buyers,
+       count_if(frequency = 0) / count(*) AS one_time_share,
+       count_if(frequency > 0) / count(*) AS repeat_share,
+       avg(frequency) AS avg_frequency, avg(monetary) AS avg_monetary, avg(tenure) AS avg_tenure
+FROM summary
+"""
+
+# Reference SQL: bounds and clean lines of both periods.
+SPLIT_PROFILE_SQL = f"""WITH {_reference_sql()}
+SELECT 'train' AS period, min_ts AS period_start, split_ts AS period_end,
+       (SELECT count(*) FROM lines WHERE period = 'train')::BIGINT AS lines
+FROM split
+UNION ALL
+SELECT 'holdout', split_ts, end_ts, (SELECT count(*) FROM lines WHERE period = 'holdout')::BIGINT FROM split
+"""

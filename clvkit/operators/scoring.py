@@ -171,3 +171,59 @@ def forecast_metrics_aggs(actual: Column, predicted: Column) -> list[Column]:
 def validation_metrics(scores: DataFrame) -> DataFrame:
     """MAE, RMSE, Pearson correlation and both means over complete pairs (one row)."""
     return scores.agg(*forecast_metrics_aggs(F.col("actual_future_purchases"), F.col("predicted_purchases")))
+
+
+def _reference_sql():
+    from clvkit.operators.summary import PREPARED_CTES_SQL
+
+    return PREPARED_CTES_SQL
+
+
+# Reference SQL (DuckDB dialect): alive probability at the baseline parameters.
+PROB_ALIVE_SQL = f"""WITH {_reference_sql()},
+p AS (SELECT * FROM model_params WHERE param_set = 'baseline')
+SELECT customer_id,
+       CASE WHEN frequency = 0 THEN 1.0
+            ELSE 1.0 / (1.0 + a / (b + frequency - 1) * pow((alpha + tenure) / (alpha + recency), r + frequency))
+       END AS prob_alive
+FROM summary CROSS JOIN p
+"""
+
+# Reference SQL: expected order value at the baseline parameters.
+EXPECTED_ORDER_VALUE_SQL = f"""WITH {_reference_sql()},
+p AS (SELECT * FROM model_params WHERE param_set = 'baseline')
+SELECT customer_id, p.p * (v + frequency * monetary) / (p.p * frequency + q - 1) AS predicted_avg_value
+FROM summary CROSS JOIN p
+"""
+
+# Reference SQL: BG/NBD log-likelihood per stored parameter set (log-sum-exp form).
+BGNBD_LOG_LIKELIHOOD_SQL = f"""WITH {_reference_sql()},
+terms AS (
+  SELECT param_set, r, alpha, a, b, frequency AS x,
+         -(r + frequency) * ln(alpha + tenure) AS u,
+         CASE WHEN frequency > 0
+              THEN ln(a) - ln(b + frequency - 1) - (r + frequency) * ln(alpha + recency) END AS w
+  FROM summary CROSS JOIN model_params
+),
+ll AS (
+  SELECT param_set,
+         lgamma(r + x) - lgamma(r) + r * ln(alpha) + lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x)
+           + CASE WHEN w IS NULL THEN u ELSE greatest(u, w) + ln(1 + exp(-abs(u - w))) END AS l
+  FROM terms
+)
+SELECT param_set, count(*)::BIGINT AS customers, avg(l) AS mean_loglik, sum(l) AS total_loglik
+FROM ll GROUP BY param_set
+"""
+
+# Reference SQL: Gamma-Gamma log-likelihood of repeat buyers per stored set.
+GAMMA_GAMMA_LOG_LIKELIHOOD_SQL = f"""WITH {_reference_sql()},
+ll AS (
+  SELECT param_set,
+         lgamma(p * frequency + q) - lgamma(p * frequency) - lgamma(q) + q * ln(v)
+           + (p * frequency - 1) * ln(monetary) + p * frequency * ln(frequency)
+           - (p * frequency + q) * ln(frequency * monetary + v) AS l
+  FROM summary CROSS JOIN model_params WHERE frequency > 0
+)
+SELECT param_set, count(*)::BIGINT AS customers, avg(l) AS mean_loglik, sum(l) AS total_loglik
+FROM ll GROUP BY param_set
+"""

@@ -50,3 +50,62 @@ def simple_tier_summary(tiered: DataFrame) -> DataFrame:
     return t.withColumn("portfolio_clv", F.sum("total_clv").over(Window.partitionBy())).select(
         "clv_segment", "tier_rank", "customers", "avg_clv", "total_clv", "avg_aov", "avg_frequency", "portfolio_clv"
     ).orderBy("tier_rank")
+
+
+def _reference_sql():
+    from clvkit.operators.summary import PREPARED_CTES_SQL
+
+    return PREPARED_CTES_SQL
+
+
+# Reference SQL (DuckDB dialect): simple value per customer, then tiers.
+SIMPLE_CTES_SQL = _reference_sql() + """,
+simple0 AS (
+  SELECT customer_id, n_orders, frequency, recency, tenure, monetary,
+         tenure / 365.25::DOUBLE AS age_years,
+         n_orders / greatest(tenure / 365.25::DOUBLE, 0.1) AS orders_per_year
+  FROM summary
+),
+simple1 AS (
+  SELECT *, monetary * orders_per_year * 3.0 * 0.4 AS simple_clv FROM simple0
+),
+simple_scored AS (
+  SELECT *, simple_clv * ((1.0 - pow(1.1, -3.0)) / 0.1) / 3.0 AS simple_clv_npv FROM simple1
+),
+simple_edges AS (
+  SELECT quantile_cont(simple_clv_npv, 0.25) AS q1, quantile_cont(simple_clv_npv, 0.5) AS q2,
+         quantile_cont(simple_clv_npv, 0.75) AS q3
+  FROM simple_scored
+),
+simple_tiered AS (
+  SELECT s.*,
+         CASE WHEN simple_clv_npv <= q1 THEN 1 WHEN simple_clv_npv <= q2 THEN 2
+              WHEN simple_clv_npv <= q3 THEN 3 ELSE 4 END::INTEGER AS tier_rank
+  FROM simple_scored s CROSS JOIN simple_edges
+),
+simple_labelled AS (
+  SELECT *, ['Low Value', 'Mid Value', 'High Value', 'Top Value'][tier_rank] AS clv_segment FROM simple_tiered
+)
+"""
+
+SIMPLE_CLV_SQL = f"""WITH {SIMPLE_CTES_SQL}
+SELECT customer_id, n_orders, tenure, monetary, age_years, orders_per_year, simple_clv, simple_clv_npv
+FROM simple_scored
+"""
+
+SIMPLE_TIERS_SQL = f"""WITH {SIMPLE_CTES_SQL}
+SELECT customer_id, simple_clv_npv, clv_segment, tier_rank FROM simple_labelled
+"""
+
+SIMPLE_TIER_SUMMARY_SQL = f"""WITH {SIMPLE_CTES_SQL}
+SELECT clv_segment, tier_rank, count(*)::BIGINT AS customers, avg(simple_clv_npv) AS avg_clv,
+       sum(simple_clv_npv) AS total_clv, avg(monetary) AS avg_aov, avg(orders_per_year) AS avg_frequency,
+       (SELECT sum(simple_clv_npv) FROM simple_scored) AS portfolio_clv
+FROM simple_labelled GROUP BY clv_segment, tier_rank ORDER BY tier_rank
+"""
+
+VALUE_SIMPLE_SQL = f"""WITH {SIMPLE_CTES_SQL}
+SELECT customer_id, n_orders, frequency, recency, tenure, monetary, age_years, orders_per_year,
+       simple_clv, simple_clv_npv, clv_segment, tier_rank
+FROM simple_labelled
+"""

@@ -8,7 +8,8 @@ them by job name.
 
 from __future__ import annotations
 
-from clvkit.operators import cleaning, summary
+from clvkit.operators import cleaning, profiles, scoring, simple, summary
+from clvkit.sources import feed
 
 REFERENCE_SQL: dict[str, str] = {
     "clean_transactions": cleaning.CLEAN_LINES_SQL,
@@ -21,4 +22,16 @@ REFERENCE_SQL: dict[str, str] = {
     "prepare_customer_data": summary.VALIDATION_SUMMARY_SQL,
     "write_customer_summary": summary.VALIDATION_SUMMARY_SQL,
     "repeat_buyers": summary.REPEAT_BUYERS_SQL,
+    "dataset_profile": profiles.DATASET_PROFILE_SQL,
+    "split_profile": profiles.SPLIT_PROFILE_SQL,
+    "customer_base_profile": profiles.CUSTOMER_BASE_PROFILE_SQL,
+    "simple_clv": simple.SIMPLE_CLV_SQL,
+    "simple_tiers": simple.SIMPLE_TIERS_SQL,
+    "simple_tier_summary": simple.SIMPLE_TIER_SUMMARY_SQL,
+    "value_simple": simple.VALUE_SIMPLE_SQL,
+    "prob_alive": scoring.PROB_ALIVE_SQL,
+    "expected_order_value": scoring.EXPECTED_ORDER_VALUE_SQL,
+    "bgnbd_log_likelihood": scoring.BGNBD_LOG_LIKELIHOOD_SQL,
+    "gamma_gamma_log_likelihood": scoring.GAMMA_GAMMA_LOG_LIKELIHOOD_SQL,
+    "upsert_feed_lines": feed.LATEST_FEED_LINES_SQL,
 }

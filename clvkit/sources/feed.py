@@ -148,3 +148,12 @@ def ingest_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed lines, quarantine) of the latest load of every file line."""
     parsed = parse_feed_lines(latest_feed_lines(feed))
     return typed_lines(parsed), quarantined_lines(parsed)
+
+
+# Reference SQL (DuckDB dialect): latest load of every file line.
+LATEST_FEED_LINES_SQL = """
+SELECT file_name, line_no, loaded_at, invoice_no, stock_code, description, quantity,
+       invoice_date, unit_price, customer_id, country
+FROM invoice_feed
+QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY loaded_at DESC) = 1
+"""

@@ -5,8 +5,9 @@ One plan serves the train summary and the holdout counts:
 1. clean lines with a time are rolled up to orders ``(customer, invoice, ts)``;
    lines without an invoice number stay as their own groups so that the split
    bounds still see their times;
-2. the split bounds are a global aggregate over those orders, broadcast back as
-   one row (Spark reuses the order shuffle for both branches);
+2. the split bounds are a global min/max, broadcast back as one row (Catalyst
+   computes it straight from the scan with map-side partial aggregation, so it
+   costs one extra columnar read and no data shuffle);
 3. orders are grouped per ``(customer, invoice, period)`` and then per
    customer, which yields the train statistics and the distinct holdout
    invoices in the same pass: no semi-join or left join is needed.

@@ -33,8 +33,6 @@ from clvkit.operators.params import BGNBDParams, FitResult, GammaGammaParams
 from clvkit.session import cut_lineage
 from clvkit.settings import DEFAULTS, ValuationSettings
 
-# (log-likelihood sum, gradient, Hessian) in parameter space
-Evaluation = tuple[float, np.ndarray, np.ndarray]
 
 
 def _sym(h: dict[tuple[int, int], float], k: int) -> np.ndarray:

@@ -227,3 +227,70 @@ ll AS (
 SELECT param_set, count(*)::BIGINT AS customers, avg(l) AS mean_loglik, sum(l) AS total_loglik
 FROM ll GROUP BY param_set
 """
+
+
+def _forecast_ctes(days: str, source: str = "summary") -> str:
+    """CTEs ``p, base, series, forecast``: baseline 90-day (or ``days``) forecasts.
+
+    The hypergeometric series is summed by a recursive CTE until a term is
+    below 1e-17 of the sum, allowing for the geometric tail.
+    """
+    return f"""{_reference_sql()},
+p AS (SELECT * FROM model_params WHERE param_set = 'baseline'),
+base AS (
+  SELECT s.*, r, alpha, a, b,
+         a + b - 1 - r AS sa, a - 1 AS sb, a + b + frequency - 1 AS sc,
+         {days} / (alpha + tenure + {days}) AS z,
+         (alpha + tenure) / (alpha + tenure + {days}) AS one_minus_z,
+         CASE WHEN frequency = 0 THEN 1.0
+              ELSE 1.0 / (1.0 + a / (b + frequency - 1) * pow((alpha + tenure) / (alpha + recency), r + frequency))
+         END AS palive
+  FROM {source} s CROSS JOIN p
+),
+series AS (
+  SELECT customer_id, 0 AS k, 1.0::DOUBLE AS term, 1.0::DOUBLE AS total FROM base
+  UNION ALL
+  SELECT s.customer_id, s.k + 1,
+         s.term * (b.sa + s.k) * (b.sb + s.k) / ((b.sc + s.k) * (s.k + 1)) * b.z,
+         s.total + s.term * (b.sa + s.k) * (b.sb + s.k) / ((b.sc + s.k) * (s.k + 1)) * b.z
+  FROM series s JOIN base b USING (customer_id)
+  WHERE s.k < 200000 AND (s.k < 50 OR abs(s.term) > 1e-17 * abs(s.total) * (1 - b.z))
+),
+hyp AS (SELECT customer_id, arg_max(total, k) AS f FROM series GROUP BY customer_id),
+forecast AS (
+  SELECT base.*, palive * sc / (a - 1) * (1 - pow(one_minus_z, a - 1) * f) AS predicted_purchases
+  FROM base JOIN hyp USING (customer_id)
+)"""
+
+
+# Reference SQL: 90-day expected purchases at the baseline parameters.
+EXPECTED_PURCHASES_SQL = f"""WITH RECURSIVE {_forecast_ctes('90.0')}
+SELECT customer_id, predicted_purchases FROM forecast
+"""
+
+# Reference SQL: holdout scores at the baseline parameters.
+HOLDOUT_SCORES_SQL = f"""WITH RECURSIVE {_forecast_ctes('90.0', 'validation')}
+SELECT customer_id, frequency, recency, tenure, monetary, actual_future_purchases, predicted_purchases,
+       actual_future_purchases AS actual_future_purchases_val
+FROM forecast
+"""
+
+# Reference SQL: holdout metrics at the baseline parameters.
+VALIDATION_METRICS_SQL = f"""WITH RECURSIVE {_forecast_ctes('90.0', 'validation')}
+SELECT count(*)::BIGINT AS n_pairs,
+       avg(abs(predicted_purchases - actual_future_purchases)) AS mae,
+       sqrt(avg(pow(predicted_purchases - actual_future_purchases, 2))) AS rmse,
+       CASE WHEN count(*) >= 2 AND var_pop(actual_future_purchases) > 0 AND var_pop(predicted_purchases) > 0
+            THEN corr(predicted_purchases, actual_future_purchases) END AS correlation,
+       avg(actual_future_purchases) AS actual_mean,
+       avg(predicted_purchases) AS pred_mean
+FROM forecast
+"""
+
+# Reference SQL: forecast profile at the baseline parameters.
+FORECAST_PROFILE_SQL = f"""WITH RECURSIVE {_forecast_ctes('90.0')}
+SELECT count(*)::BIGINT AS customers, avg(predicted_purchases) AS avg_predicted_purchases,
+       avg(palive) AS avg_prob_alive, count_if(palive > 0.5)::BIGINT AS likely_alive,
+       count_if(palive > 0.5) / count(*) AS likely_alive_share
+FROM forecast
+"""

@@ -34,4 +34,8 @@ REFERENCE_SQL: dict[str, str] = {
     "bgnbd_log_likelihood": scoring.BGNBD_LOG_LIKELIHOOD_SQL,
     "gamma_gamma_log_likelihood": scoring.GAMMA_GAMMA_LOG_LIKELIHOOD_SQL,
     "upsert_feed_lines": feed.LATEST_FEED_LINES_SQL,
+    "expected_purchases": scoring.EXPECTED_PURCHASES_SQL,
+    "holdout_scores": scoring.HOLDOUT_SCORES_SQL,
+    "validation_metrics": scoring.VALIDATION_METRICS_SQL,
+    "forecast_profile": scoring.FORECAST_PROFILE_SQL,
 }

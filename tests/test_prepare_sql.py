@@ -29,6 +29,10 @@ KEYS = {
     "bgnbd_log_likelihood": ["param_set"],
     "gamma_gamma_log_likelihood": ["param_set"],
     "upsert_feed_lines": ["file_name", "line_no"],
+    "expected_purchases": ["customer_id"],
+    "holdout_scores": ["customer_id"],
+    "validation_metrics": [],
+    "forecast_profile": [],
 }
 
 

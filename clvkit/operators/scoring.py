@@ -294,3 +294,84 @@ SELECT count(*)::BIGINT AS customers, avg(predicted_purchases) AS avg_predicted_
        count_if(palive > 0.5) / count(*) AS likely_alive_share
 FROM forecast
 """
+
+
+def _model_value_ctes() -> str:
+    """CTEs through ``model_tiered``: baseline model value, alive probability,
+    90-day forecast (the month-3 point of the curve) and exact quartile tiers."""
+    return _reference_sql() + """,
+p AS (SELECT * FROM model_params WHERE param_set = 'baseline'),
+months AS (SELECT range AS i FROM range(1, 37)),
+base AS (
+  SELECT s.customer_id, i, 30.0 * i AS t, frequency, recency, tenure, monetary, r, alpha, a, b, p.p AS gp, q, v,
+         a + b - 1 - r AS sa, a - 1 AS sb, a + b + frequency - 1 AS sc,
+         30.0 * i / (alpha + tenure + 30.0 * i) AS z,
+         (alpha + tenure) / (alpha + tenure + 30.0 * i) AS one_minus_z,
+         CASE WHEN frequency = 0 THEN 1.0
+              ELSE 1.0 / (1.0 + a / (b + frequency - 1) * pow((alpha + tenure) / (alpha + recency), r + frequency))
+         END AS palive
+  FROM summary s CROSS JOIN p CROSS JOIN months
+),
+series AS (
+  SELECT customer_id, i, 0 AS k, 1.0::DOUBLE AS term, 1.0::DOUBLE AS total FROM base
+  UNION ALL
+  SELECT s.customer_id, s.i, s.k + 1,
+         s.term * (b.sa + s.k) * (b.sb + s.k) / ((b.sc + s.k) * (s.k + 1)) * b.z,
+         s.total + s.term * (b.sa + s.k) * (b.sb + s.k) / ((b.sc + s.k) * (s.k + 1)) * b.z
+  FROM series s JOIN base b USING (customer_id, i)
+  WHERE s.k < 200000 AND (s.k < 50 OR abs(s.term) > 1e-17 * abs(s.total) * (1 - b.z))
+),
+hyp AS (SELECT customer_id, i, arg_max(total, k) AS f FROM series GROUP BY customer_id, i),
+curve AS (
+  SELECT base.*, palive * sc / (a - 1) * (1 - pow(one_minus_z, a - 1) * f) AS e
+  FROM base JOIN hyp USING (customer_id, i)
+),
+inc AS (
+  SELECT *, e - coalesce(lag(e) OVER (PARTITION BY customer_id ORDER BY i), 0) AS d FROM curve
+),
+clv AS (
+  SELECT customer_id,
+         any_value(palive) AS prob_alive,
+         max(CASE WHEN i = 3 THEN e END) AS predicted_purchases,
+         0.4 * (any_value(gp) * (any_value(v) + any_value(frequency) * any_value(monetary))
+                / (any_value(gp) * any_value(frequency) + any_value(q) - 1))
+             * sum(d / pow(1 + 0.1 / 12, i)) AS bgnbd_clv
+  FROM inc GROUP BY customer_id
+),
+model_edges AS (
+  SELECT quantile_cont(bgnbd_clv, 0.25) AS q1, quantile_cont(bgnbd_clv, 0.5) AS q2,
+         quantile_cont(bgnbd_clv, 0.75) AS q3
+  FROM clv
+),
+model_tiered AS (
+  SELECT c.*,
+         (CASE WHEN bgnbd_clv <= q1 THEN 1 WHEN bgnbd_clv <= q2 THEN 2
+               WHEN bgnbd_clv <= q3 THEN 3 ELSE 4 END)::INTEGER AS tier_rank
+  FROM clv c CROSS JOIN model_edges
+),
+model_labelled AS (
+  SELECT *, ['Low Value', 'Mid Value', 'High Value', 'Top Value'][tier_rank] AS clv_segment FROM model_tiered
+)"""
+
+
+# Reference SQL: 36-month discounted model value at the baseline parameters.
+DISCOUNTED_CLV_SQL = f"""WITH RECURSIVE {_model_value_ctes()}
+SELECT customer_id, bgnbd_clv FROM clv
+"""
+
+# Reference SQL: exact quartile tiers of the model value.
+MODEL_TIERS_SQL = f"""WITH RECURSIVE {_model_value_ctes()}
+SELECT customer_id, bgnbd_clv, clv_segment, tier_rank FROM model_labelled
+"""
+
+# Reference SQL: mean, total and median model value.
+CLV_PROFILE_SQL = f"""WITH RECURSIVE {_model_value_ctes()}
+SELECT avg(bgnbd_clv) AS avg_clv, sum(bgnbd_clv) AS total_clv, quantile_cont(bgnbd_clv, 0.5) AS median_clv FROM clv
+"""
+
+# Reference SQL: the model tier table.
+MODEL_TIER_SUMMARY_SQL = f"""WITH RECURSIVE {_model_value_ctes()}
+SELECT clv_segment, tier_rank, count(*)::BIGINT AS customers, avg(bgnbd_clv) AS avg_clv, sum(bgnbd_clv) AS total_clv,
+       avg(prob_alive) AS avg_prob_alive, avg(predicted_purchases) AS avg_pred_purchases
+FROM model_labelled GROUP BY clv_segment, tier_rank ORDER BY tier_rank
+"""

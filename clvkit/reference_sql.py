@@ -38,4 +38,8 @@ REFERENCE_SQL: dict[str, str] = {
     "holdout_scores": scoring.HOLDOUT_SCORES_SQL,
     "validation_metrics": scoring.VALIDATION_METRICS_SQL,
     "forecast_profile": scoring.FORECAST_PROFILE_SQL,
+    "discounted_clv": scoring.DISCOUNTED_CLV_SQL,
+    "model_tiers": scoring.MODEL_TIERS_SQL,
+    "clv_profile": scoring.CLV_PROFILE_SQL,
+    "model_tier_summary": scoring.MODEL_TIER_SUMMARY_SQL,
 }

@@ -33,6 +33,10 @@ KEYS = {
     "holdout_scores": ["customer_id"],
     "validation_metrics": [],
     "forecast_profile": [],
+    "discounted_clv": ["customer_id"],
+    "model_tiers": ["customer_id"],
+    "clv_profile": [],
+    "model_tier_summary": ["clv_segment"],
 }
 
 

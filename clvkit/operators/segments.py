@@ -195,3 +195,107 @@ def segment_value_share(predictions: DataFrame) -> DataFrame:
         F.when(F.col("all_clv") != 0, F.col("total_clv") / F.col("all_clv")).alias("share"),
     ).orderBy(F.desc("total_clv"))
 
+
+
+def _segment_ctes() -> str:
+    from clvkit.operators.scoring import _model_value_ctes
+    from clvkit.operators.simple import SIMPLE_CTES_SQL
+    from clvkit.operators.summary import PREPARED_CTES_SQL
+
+    simple_part = SIMPLE_CTES_SQL[len(PREPARED_CTES_SQL):]
+    return _model_value_ctes() + simple_part + """,
+combined AS (
+  SELECT s.customer_id, s.simple_clv_npv, s.orders_per_year, s.clv_segment AS simple_segment, s.age_years,
+         m.bgnbd_clv, m.prob_alive, m.predicted_purchases,
+         p.p * (p.v + s.frequency * s.monetary) / (p.p * s.frequency + p.q - 1) AS predicted_avg_value,
+         s.frequency, s.recency, s.tenure, s.monetary
+  FROM simple_labelled s JOIN model_labelled m USING (customer_id) CROSS JOIN p
+),
+medians AS (
+  SELECT quantile_cont(simple_clv_npv, 0.5) AS ms, quantile_cont(bgnbd_clv, 0.5) AS mb FROM combined
+),
+predictions AS (
+  SELECT c.*,
+         CASE WHEN coalesce(simple_clv_npv >= ms, false) AND coalesce(bgnbd_clv >= mb, false) THEN 'Champions'
+              WHEN coalesce(simple_clv_npv >= ms, false) THEN 'At Risk'
+              WHEN coalesce(bgnbd_clv >= mb, false) THEN 'Rising Stars'
+              ELSE 'Dormant' END AS strategic_segment,
+         ms AS median_simple, mb AS median_model
+  FROM combined c CROSS JOIN medians
+),
+per_segment AS (
+  SELECT strategic_segment, count(*)::BIGINT AS customers, avg(bgnbd_clv) AS avg_clv,
+         sum(bgnbd_clv) AS total_clv, avg(prob_alive) AS avg_prob_alive
+  FROM predictions GROUP BY strategic_segment
+),
+totals AS (SELECT count(*)::BIGINT AS all_customers, sum(bgnbd_clv) AS all_clv FROM predictions),
+segment_table AS (
+  SELECT a.strategic_segment, a.segment_order::INTEGER AS segment_order,
+         coalesce(s.customers, 0)::BIGINT AS customers,
+         coalesce(s.customers, 0) / t.all_customers AS share_of_base,
+         s.avg_clv, coalesce(s.total_clv, 0.0) AS total_clv,
+         CASE WHEN t.all_clv <> 0 THEN coalesce(s.total_clv, 0.0) / t.all_clv END AS share_of_portfolio,
+         s.avg_prob_alive, a.action, a.budget_priority
+  FROM segment_actions a LEFT JOIN per_segment s USING (strategic_segment) CROSS JOIN totals t
+),
+portfolio AS (
+  SELECT count(*)::BIGINT AS customers, sum(simple_clv_npv) AS simple_total, sum(bgnbd_clv) AS model_total,
+         sum(simple_clv_npv) - sum(bgnbd_clv) AS difference,
+         CASE WHEN sum(simple_clv_npv) <> 0 THEN (sum(simple_clv_npv) - sum(bgnbd_clv)) / sum(simple_clv_npv) END
+           AS overestimate
+  FROM predictions
+)"""
+
+
+PREDICTION_SELECT = ", ".join(PREDICTION_COLUMNS)
+
+# Reference SQL (DuckDB dialect): the 14-column predictions at the baseline parameters.
+PREDICTIONS_SQL = f"""WITH RECURSIVE {_segment_ctes()}
+SELECT {PREDICTION_SELECT} FROM predictions
+"""
+
+# Reference SQL: both valuations side by side.
+COMBINED_MODELS_SQL = f"""WITH RECURSIVE {_segment_ctes()}
+SELECT {", ".join(PREDICTION_COLUMNS[:-1])} FROM combined
+"""
+
+# Reference SQL: strategic segments.
+STRATEGIC_SEGMENTS_SQL = f"""WITH RECURSIVE {_segment_ctes()}
+SELECT customer_id, simple_clv_npv, bgnbd_clv, strategic_segment FROM predictions
+"""
+
+# Reference SQL: portfolio comparison.
+PORTFOLIO_COMPARISON_SQL = f"""WITH RECURSIVE {_segment_ctes()}
+SELECT * FROM portfolio
+"""
+
+# Reference SQL: the four-segment summary with the playbook.
+SEGMENT_SUMMARY_SQL = f"""WITH RECURSIVE {_segment_ctes()}
+SELECT * FROM segment_table ORDER BY segment_order
+"""
+
+# Reference SQL: the executive summary table.
+EXECUTIVE_SUMMARY_SQL = f"""WITH RECURSIVE {_segment_ctes()}
+SELECT st.*, p.customers AS customers_total, p.simple_total, p.model_total, p.difference, p.overestimate
+FROM segment_table st CROSS JOIN portfolio p ORDER BY segment_order
+"""
+
+# Reference SQL: non-empty segment counts, largest first.
+SEGMENT_COUNTS_SQL = f"""WITH RECURSIVE {_segment_ctes()}
+SELECT strategic_segment, customers, customers / (SELECT all_customers FROM totals) AS share
+FROM per_segment ORDER BY customers DESC, strategic_segment
+"""
+
+# Reference SQL: the segment matrix points.
+SEGMENT_MATRIX_POINTS_SQL = f"""WITH RECURSIVE {_segment_ctes()}
+SELECT p.customer_id, p.strategic_segment, p.simple_clv_npv, p.bgnbd_clv, p.median_simple, p.median_model,
+       s.customers AS segment_customers
+FROM predictions p JOIN per_segment s USING (strategic_segment)
+"""
+
+# Reference SQL: the 20 highest model values.
+TOP_CUSTOMERS_SQL = f"""WITH RECURSIVE {_segment_ctes()}
+SELECT (row_number() OVER (ORDER BY bgnbd_clv DESC, customer_id))::INTEGER AS rank, customer_id,
+       'Customer ' || customer_id AS label, bgnbd_clv, strategic_segment
+FROM predictions WHERE bgnbd_clv IS NOT NULL ORDER BY bgnbd_clv DESC, customer_id LIMIT 20
+"""

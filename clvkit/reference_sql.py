@@ -8,7 +8,7 @@ them by job name.
 
 from __future__ import annotations
 
-from clvkit.operators import cleaning, profiles, scoring, simple, summary
+from clvkit.operators import cleaning, profiles, scoring, segments, simple, summary
 from clvkit.sources import feed
 
 REFERENCE_SQL: dict[str, str] = {
@@ -42,4 +42,15 @@ REFERENCE_SQL: dict[str, str] = {
     "model_tiers": scoring.MODEL_TIERS_SQL,
     "clv_profile": scoring.CLV_PROFILE_SQL,
     "model_tier_summary": scoring.MODEL_TIER_SUMMARY_SQL,
+    "segment_customers": segments.PREDICTIONS_SQL,
+    "write_predictions": segments.PREDICTIONS_SQL,
+    "combine_models": segments.COMBINED_MODELS_SQL,
+    "strategic_segments": segments.STRATEGIC_SEGMENTS_SQL,
+    "portfolio_comparison": segments.PORTFOLIO_COMPARISON_SQL,
+    "segment_summary": segments.SEGMENT_SUMMARY_SQL,
+    "executive_summary": segments.EXECUTIVE_SUMMARY_SQL,
+    "write_executive_summary": segments.EXECUTIVE_SUMMARY_SQL,
+    "segment_counts": segments.SEGMENT_COUNTS_SQL,
+    "segment_matrix_points": segments.SEGMENT_MATRIX_POINTS_SQL,
+    "top_customers": segments.TOP_CUSTOMERS_SQL,
 }

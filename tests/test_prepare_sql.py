@@ -37,6 +37,17 @@ KEYS = {
     "model_tiers": ["customer_id"],
     "clv_profile": [],
     "model_tier_summary": ["clv_segment"],
+    "segment_customers": ["customer_id"],
+    "write_predictions": ["customer_id"],
+    "combine_models": ["customer_id"],
+    "strategic_segments": ["customer_id"],
+    "portfolio_comparison": [],
+    "segment_summary": ["strategic_segment"],
+    "executive_summary": ["strategic_segment"],
+    "write_executive_summary": ["strategic_segment"],
+    "segment_counts": ["strategic_segment"],
+    "segment_matrix_points": ["customer_id"],
+    "top_customers": ["rank"],
 }
 
 

@@ -38,8 +38,8 @@ class AttentionGru:
     def _states(self, x: np.ndarray, side: str, keep: list | None) -> np.ndarray:
         size = self.hidden
         from_input = x @ self.w[f"{side}x"] + self.w[f"{side}0"]
-        states = np.zeros((x.shape[1], len(x), size), np.float32)
-        state = np.zeros((len(x), size), np.float32)
+        states = np.zeros((x.shape[1], len(x), size), from_input.dtype)
+        state = np.zeros((len(x), size), from_input.dtype)
         for t in range(x.shape[1]) if side == "f" else range(x.shape[1] - 1, -1, -1):
             from_state = state @ self.w[f"{side}h"]
             gates = _sigmoid(from_input[:, t, : 2 * size] + from_state[:, : 2 * size])
@@ -80,7 +80,7 @@ class AttentionGru:
         to_states = weight[:, :, None] * to_pooled[:, None] + to_level[:, :, None] * self.w["v"]
         for i, side in enumerate(("f", "b")):
             part = to_states[:, :, i * self.hidden : (i + 1) * self.hidden]
-            later = np.zeros((len(x), self.hidden), np.float32)
+            later = np.zeros((len(x), self.hidden), part.dtype)
             for t, state, stay, reset, new, inner in reversed(keep[side]):
                 total = part[:, t] + later
                 to_new = total * (1 - stay) * (1 - new**2)

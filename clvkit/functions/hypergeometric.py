@@ -32,6 +32,8 @@ def hyp2f1(A: np.ndarray, B: np.ndarray, C: np.ndarray, z: np.ndarray, tol: floa
         done = (tail <= tol * np.abs(total[active])) & (k > floor[active])
         done |= t == 0.0
         active = active[~done]
+    if active.size:
+        raise ArithmeticError(f"a hypergeometric series did not end within {max_terms} terms")
     return total
 
 

@@ -3,37 +3,40 @@
 Each job takes a SparkSession and the folder holding ``invoice_lines``,
 ``invoice_feed``, ``model_params`` and ``segment_actions`` (one
 ``<name>.parquet`` each) and returns a DataFrame.  Jobs that write output put
-it under ``<checkpoint dir>/clvkit-output/<job>``, the session's shared folder,
+it under ``<output folder>/<job>`` (see ``clvkit.session.output_root``),
 replacing any earlier output there.  Model jobs that do not fit use the
 stored ``baseline`` parameter set.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clvkit.operators import cleaning, fitting, profiles, reports, scoring, segments, simple, split, summary, tiers
+from clvkit.operators import cleaning, cohorts, fitting, profiles, reports, scoring, segments, simple, split, summary, tiers
 from clvkit.operators.params import (
     BGNBD_NAMES,
     GAMMA_GAMMA_NAMES,
-    broadcast_param_sets,
     column_params,
+    param_sets,
     stored_params,
 )
 from clvkit.plans import pipeline
-from clvkit.session import checkpoint_dir, cut_lineage
+from clvkit.session import cut_lineage, output_root, spread
 from clvkit.settings import DEFAULTS
 from clvkit.sources import sinks
-from clvkit.sources.feed import FEED_COLUMNS, latest_feed_lines, parse_feed_lines, quarantined_lines, typed_lines
+from clvkit.sources.feed import FEED_COLUMNS, latest_feed_lines, merge_feed_lines, parse_feed_lines, quarantined_lines, typed_lines
 from clvkit.sources.transactions import read_table, scan_invoice_lines
+from clvkit.sources.versions import VersionedTable
 
 BASELINE = "baseline"
 
 
 def output_path(spark: SparkSession, job: str) -> str:
-    """Stable output folder of ``job`` under the session's shared folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/clvkit-output/{job}"
+    """Output folder of ``job``, the same in every application."""
+    return f"{output_root(spark)}/{job}"
 
 
 # ---------------------------------------------------------------- inputs
@@ -48,11 +51,11 @@ def _clean(spark, folder):
 
 
 def _summary(spark, folder) -> DataFrame:
-    return cut_lineage(summary.customer_summary(_clean(spark, folder)))
+    return cut_lineage(spread(summary.customer_summary(_clean(spark, folder))))
 
 
 def _validation(spark, folder) -> DataFrame:
-    return cut_lineage(summary.validation_summary(_clean(spark, folder)))
+    return cut_lineage(spread(summary.validation_summary(_clean(spark, folder))))
 
 
 def _baseline(spark, folder):
@@ -303,7 +306,7 @@ def model_tier_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_param_sets(spark, folder, customers: DataFrame) -> DataFrame:
-    return customers.crossJoin(broadcast_param_sets(read_table(spark, folder, "model_params")))
+    return customers.crossJoin(param_sets(read_table(spark, folder, "model_params")))
 
 
 def score_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,11 +371,10 @@ def gamma_gamma_log_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 def _backtest(spark, folder, horizon) -> DataFrame:
     validation = _validation(spark, folder)
-    crossed = _with_param_sets(spark, folder, validation)
-    cols = column_params(BGNBD_NAMES)
-    pred = scoring.expected_purchases_col(cols, horizon)
+    forecast = scoring.expected_purchases_col(column_params(BGNBD_NAMES), horizon)
+    crossed = _with_param_sets(spark, folder, validation).withColumn("forecast", forecast)
     return crossed.groupBy("param_set").agg(
-        *scoring.forecast_metrics_aggs(F.col("actual_future_purchases"), pred)
+        *scoring.forecast_metrics_aggs(F.col("actual_future_purchases"), F.col("forecast"))
     )
 
 
@@ -499,6 +501,30 @@ def write_executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.write_and_read_parquet(_segmented(spark, folder).executive_summary, path).orderBy("segment_order")
 
 
+# ---------------------------------------------------------------- cohorts
+
+
+def cohort_value_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean model value by month of first purchase, to compare acquisition cohorts."""
+    return cohorts.cohort_value_curve(_scored_baseline(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each cohort keep buying, and what they have spent so far."""
+    return cohorts.cohort_retention(_clean(spark, folder))
+
+
+def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between segments from the split date to the end of the data."""
+    bg, gg = _baseline(spark, folder)
+
+    def segmented(customers: DataFrame) -> DataFrame:
+        return segments.with_strategic_segments(pipeline.score_both(customers, bg, gg))
+
+    at_end = cut_lineage(spread(summary.summary_at_end(_clean(spark, folder))))
+    return cohorts.segment_transitions(segmented(_summary(spark, folder)), segmented(at_end))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -587,10 +613,20 @@ def _feed(spark, folder) -> DataFrame:
 
 
 def upsert_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Current row of every file line, merged into a written table."""
-    path = output_path(spark, "upsert_feed_lines")
-    merged = latest_feed_lines(_feed(spark, folder))
-    return sinks.write_and_read_parquet(merged, path)
+    """Current row of every file line, merged into the lines loaded before.
+
+    Every input table has its own table of current lines.
+    """
+    name = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    return upsert_lines(_feed(spark, folder), f"{output_path(spark, 'upsert_feed_lines')}/{name}")
+
+
+def upsert_lines(incoming: DataFrame, table_path: str) -> DataFrame:
+    """Merge landing rows into the versioned table at ``table_path`` and return it."""
+    table = VersionedTable(incoming.sparkSession, table_path)
+    current = table.read()
+    merged = latest_feed_lines(incoming) if current is None else merge_feed_lines(current, incoming)
+    return table.replace(merged)
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -352,12 +352,3 @@ def bgnbd_objective(summary: DataFrame, params: BGNBDParams, penalty: float = 0.
     theta = np.array([params.r, params.alpha / scale, params.a, params.b])
     n, l, _, _ = _bgnbd_evaluate(data, frequency_histogram(data), theta)
     return -l / n + penalty * float(theta @ theta)
-
-
-def log_likelihood_sum(data: DataFrame, value: Column) -> DataFrame:
-    """Count, mean and sum of a per-row log-likelihood expression."""
-    return data.agg(
-        F.count(F.lit(1)).cast("bigint").alias("customers"),
-        F.avg(value).alias("mean_loglik"),
-        F.sum(value).alias("total_loglik"),
-    )

@@ -17,9 +17,6 @@ BGNBD_NAMES = ("r", "alpha", "a", "b")
 GAMMA_GAMMA_NAMES = ("p", "q", "v")
 PARAM_NAMES = BGNBD_NAMES + GAMMA_GAMMA_NAMES
 
-# Most parameter sets a scoring query broadcasts to every customer partition.
-MAX_PARAM_SETS = 10_000
-
 
 @dataclass(frozen=True)
 class BGNBDParams:
@@ -83,13 +80,6 @@ def stored_params(model_params: DataFrame, param_set: str) -> tuple[BGNBDParams,
     )
 
 
-def broadcast_param_sets(model_params: DataFrame) -> DataFrame:
-    """All stored parameter sets, marked for broadcast after a size check.
-
-    The table holds a handful of rows by design.  Above ``MAX_PARAM_SETS`` rows
-    it is returned unmarked and Spark plans a partitioned product instead.
-    """
-    sets = model_params.select("param_set", *[F.col(c).cast("double").alias(c) for c in PARAM_NAMES])
-    if model_params.count() > MAX_PARAM_SETS:
-        return sets
-    return F.broadcast(sets)
+def param_sets(model_params: DataFrame) -> DataFrame:
+    """All stored parameter sets; Spark broadcasts them as long as they are small."""
+    return model_params.select("param_set", *[F.col(c).cast("double").alias(c) for c in PARAM_NAMES])

@@ -9,13 +9,12 @@ quantiles here are found by distributed selection instead:
 2. one job counts, for every candidate ``c``, the values ``< c`` and ``<= c``;
    a candidate whose rank range holds the target rank is the exact order
    statistic, otherwise the two nearest candidates bracket it;
-3. a bracket holding few rows is read in sorted order (its size is known from
-   the counts, so the read is bounded); a larger one repeats step 1 on the rows
-   inside it.
+3. an open bracket repeats step 1 on the values inside it.
 
-Each round shrinks a bracket by the sketch's accuracy (1e5 by default), so even
-10^11 values need two rounds.  Quantiles interpolate linearly between order
-statistics: the p quantile sits at position ``p * (n - 1)`` counting from 0.
+The same steps run at every size, and only candidates reach the driver.  Each
+round shrinks a bracket by the sketch's accuracy, so 10^12 values need three
+rounds.  Quantiles interpolate linearly between order statistics: the p quantile
+sits at position ``p * (n - 1)`` counting from 0.
 NULL and NaN values are left out.
 """
 
@@ -27,6 +26,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Relative rank error of one round is one over this.
+ACCURACY = 10_000
+
 
 def _values(df: DataFrame, col: str) -> DataFrame:
     v = F.col(col).cast("double")
@@ -55,14 +57,12 @@ def order_statistics(
     col: str,
     ranks: Sequence[int],
     n: int | None = None,
-    accuracy: int = 100_000,
-    local_limit: int = 50_000,
-    max_rounds: int = 8,
+    accuracy: int = ACCURACY,
 ) -> dict[int, float]:
     """Exact values at 0-based ``ranks`` of ``df[col]`` in ascending order.
 
-    ``df`` should be cached or checkpointed: it is read a few times.  At most
-    ``local_limit`` values per bracket ever reach the driver.
+    ``df`` should be checkpointed: it is read a few times.  Every round leaves out
+    at least the values at the ends of a bracket, so the search always ends.
     """
     values = _values(df, col)
     if n is None:
@@ -73,26 +73,9 @@ def order_statistics(
     state: dict[int, tuple[float | None, float | None, int, int]] = {
         k: (None, None, 0, n) for k in wanted
     }
-    for _ in range(max_rounds):
-        open_ranks = [k for k in wanted if k not in found]
-        if not open_ranks:
-            break
-        small = [k for k in open_ranks if state[k][3] - state[k][2] <= local_limit]
-        if small:
-            cond = None
-            for k in small:
-                c = _inside(*state[k][:2])
-                cond = c if cond is None else (cond | c)
-            inside = sorted(r["v"] for r in values.where(cond).collect())
-            for k in small:
-                lo, hi, base, _ = state[k]
-                sel = [x for x in inside if (lo is None or x > lo) and (hi is None or x < hi)]
-                found[k] = float(sel[k - base])
-        large = [k for k in open_ranks if k not in found]
-        if not large:
-            break
+    while open_ranks := [k for k in wanted if k not in found]:
         groups: dict[tuple, list[int]] = {}
-        for k in large:
+        for k in open_ranks:
             groups.setdefault(state[k][:2], []).append(k)
         candidates: set[float] = set()
         step = 1.0 / accuracy
@@ -104,7 +87,7 @@ def order_statistics(
             )
             candidates.update(_approx(values.where(_inside(lo, hi)), probes, accuracy)[1])
         counts = _rank_counts(values, sorted(candidates))
-        for k in large:
+        for k in open_ranks:
             lo, hi, base, upper = state[k]
             for c, lt, le in counts:
                 if lt <= k < le:
@@ -115,9 +98,6 @@ def order_statistics(
                 if lt > k and (hi is None or c < hi):
                     hi, upper = c, lt
             state[k] = (lo, hi, base, upper)
-    missing = [k for k in wanted if k not in found]
-    if missing:
-        raise RuntimeError(f"order statistics did not converge for ranks {missing}")
     return found
 
 
@@ -131,7 +111,7 @@ def _inside(lo: float | None, hi: float | None):
 
 
 def exact_quantiles(
-    df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 100_000
+    df: DataFrame, col: str, probs: Sequence[float], accuracy: int = ACCURACY
 ) -> list[float | None]:
     """Linearly interpolated quantiles of ``df[col]`` at ``probs`` (None if empty)."""
     values = _values(df, col)

@@ -32,33 +32,6 @@ PREDICTION_COLUMNS = [
     "strategic_segment",
 ]
 
-SIMPLE_SIDE = ["customer_id", "simple_clv_npv", "orders_per_year", "clv_segment", "age_years"]
-MODEL_SIDE = [
-    "customer_id",
-    "bgnbd_clv",
-    "prob_alive",
-    "predicted_purchases",
-    "predicted_avg_value",
-    "frequency",
-    "recency",
-    "tenure",
-    "monetary",
-]
-
-# Most playbook rows broadcast to every customer partition.
-MAX_PLAYBOOK_ROWS = 10_000
-
-
-def combine_models(simple: DataFrame, model: DataFrame) -> DataFrame:
-    """Inner join of five simple-model and nine model columns per customer.
-
-    Used when the two valuations were computed apart; the pipelines score both
-    on one table and skip this shuffle.
-    """
-    s = simple.select(*SIMPLE_SIDE).withColumnRenamed("clv_segment", "simple_segment")
-    m = model.select(*MODEL_SIDE)
-    return s.join(m, "customer_id", "inner").select(*PREDICTION_COLUMNS[:-1])
-
 
 def _high(value: Column, median: float | None) -> Column:
     if median is None:
@@ -90,16 +63,13 @@ def with_strategic_segments(combined: DataFrame, medians: tuple[float | None, fl
 
 
 def playbook_dim(actions: DataFrame) -> DataFrame:
-    """The playbook table, marked for broadcast after a size check."""
-    dim = actions.select(
+    """The playbook table with typed columns."""
+    return actions.select(
         "strategic_segment",
         F.col("segment_order").cast("int").alias("segment_order"),
         "action",
         "budget_priority",
     )
-    if actions.count() > MAX_PLAYBOOK_ROWS:
-        return dim
-    return F.broadcast(dim)
 
 
 def segment_playbook(segmented: DataFrame, actions: DataFrame) -> DataFrame:

@@ -84,7 +84,11 @@ def customer_activity(clean: DataFrame, settings: ValuationSettings = DEFAULTS)
 
 def activity_from_orders(orders: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
     """``customer_activity`` from rolled-up orders (see ``rollup_orders``)."""
-    orders = tag_periods(orders, settings).where(F.col("invoice_no").isNotNull())
+    return _activity(tag_periods(orders, settings))
+
+
+def _activity(tagged: DataFrame) -> DataFrame:
+    orders = tagged.where(F.col("invoice_no").isNotNull())
     per_invoice = orders.groupBy("customer_id", "invoice_no", "period").agg(
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
@@ -150,16 +154,12 @@ def holdout_purchases(clean: DataFrame, settings: ValuationSettings = DEFAULTS)
     )
 
 
-def attach_holdout(summary: DataFrame, holdout: DataFrame) -> DataFrame:
-    """Left-join holdout counts onto a summary; a customer without one gets 0.
-
-    For a summary and holdout counts computed elsewhere; the summary built here
-    already carries its counts.
-    """
-    return summary.join(holdout, "customer_id", "left").select(
-        *[F.col(c) for c in summary.columns],
-        F.coalesce(F.col("holdout_purchases"), F.lit(0)).cast("bigint").alias("actual_future_purchases"),
-    )
+def summary_at_end(clean: DataFrame) -> DataFrame:
+    """The customer summary over all clean lines, with tenure running to the last time."""
+    orders = rollup_orders(clean)
+    end = orders.agg(F.max("invoice_ts").alias("split_ts"))
+    tagged = orders.crossJoin(F.broadcast(end)).withColumn("period", F.lit("train"))
+    return _kept(_activity(tagged)).select(*SUMMARY_COLUMNS)
 
 
 def repeat_buyers(summary: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,10 +43,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
-def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the shared checkpoint folder for a written table."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/clvkit-work/{name}-{uuid.uuid4().hex[:12]}"
+def output_root(spark: SparkSession) -> str:
+    """Where jobs leave their output, the same in every application.
+
+    ``spark.clvkit.output.dir`` names it; unset, it is ``clvkit-output`` in the
+    session's warehouse folder.
+    """
+    chosen = spark.conf.get("spark.clvkit.output.dir", None)
+    return (chosen or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/clvkit-output").rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -56,10 +59,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Cache a table read several times in one computation.
-
-    Memory and disk: partitions lost with an executor are rebuilt from the
-    lineage, which is short wherever this is used.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows evenly to all cores before CPU-heavy work on a small table."""
+    spark = df.sparkSession
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(spark.sparkContext.defaultParallelism, shuffled))

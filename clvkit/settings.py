@@ -41,6 +41,3 @@ DEFAULTS = ValuationSettings()
 
 # Names of the quartile value tiers, lowest first.
 TIER_LABELS = ("Low Value", "Mid Value", "High Value", "Top Value")
-
-# Strategic segments in report order.
-SEGMENT_ORDER = ("Champions", "At Risk", "Rising Stars", "Dormant")

@@ -5,9 +5,8 @@ may be loaded again later (the later load wins, with possibly corrected
 values) and a row may be written twice.  The current state of a file line is
 the row with the greatest ``loaded_at``; this is a ``max`` over a struct led by
 ``loaded_at``, which is order-independent and idempotent, so merging the rows
-all at once, in pieces or twice gives the same table.  It is a hash
-aggregation with map-side combine: no sort, no window, and a file line has only
-a handful of rows, so no group is large.
+all at once, in pieces or twice gives the same table.  A file line has only a
+handful of rows, so no group is large.
 
 Parsing trims every text field, maps empty text to NULL, strips a trailing
 ``.0`` from customer ids, and checks quantity (integer), price (decimal with a
@@ -68,14 +67,15 @@ def merge_feed_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _trim(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def _blank_to_null(c: Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def _parse_time(text: Column) -> Column:
+def parse_time(text: Column) -> Column:
+    """A real calendar time in one of the three export formats, else NULL."""
     iso = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
     us = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
     iso_t = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$"
@@ -102,7 +102,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     d = _trim(F.col("invoice_date"))
     qty = F.when(q.rlike(r"^-?[0-9]+$"), q.try_cast("bigint"))
     price = F.when(p.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), p.try_cast("double"))
-    ts = _parse_time(d)
+    ts = parse_time(d)
     cust = _blank_to_null(F.regexp_replace(_trim(F.col("customer_id")), r"\.0$", ""))
     parsed = lines.select(
         "file_name",
@@ -144,12 +144,6 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed lines, quarantine) of the latest load of every file line."""
-    parsed = parse_feed_lines(latest_feed_lines(feed))
-    return typed_lines(parsed), quarantined_lines(parsed)
-
-
 # Reference SQL (DuckDB dialect): latest load of every file line.
 LATEST_FEED_LINES_SQL = """
 SELECT file_name, line_no, loaded_at, invoice_no, stock_code, description, quantity,

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clvkit.sources.feed import parse_time
+
 # Engine column name -> Spark type of a typed invoice line.
 TRANSACTION_TYPES: dict[str, T.DataType] = {
     "customer_id": T.StringType(),
@@ -47,16 +49,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _renamed(df: DataFrame, mapping: Mapping[str, str] | None) -> DataFrame:
+    return df.withColumnsRenamed(dict(mapping or {}))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Numbers and times from text; blank text is NULL, unreadable text an error."""
+    parsers = {
+        "quantity": lambda c: c.try_cast("bigint"),
+        "unit_price": lambda c: c.try_cast("double"),
+        "invoice_ts": parse_time,
+    }
+
+    def column(name: str) -> Column:
+        text = F.trim(F.col(name))
+        value = parsers[name](text)
+        problem = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
+        return F.when(text == "", None).when(text.isNotNull() & value.isNull(), problem).otherwise(value)
+
+    return lines.withColumns({name: column(name) for name in parsers if name in lines.columns})
+
+
 def to_transactions(df: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Map a raw invoice-line frame to the engine's typed columns.
 
     ``mapping`` renames source columns to engine names; engine columns missing
     from the source become NULL.  A NaN ``unit_price`` becomes NULL.
     """
-    renamed = df
-    for source, target in (mapping or {}).items():
-        if source in renamed.columns and source != target:
-            renamed = renamed.withColumnRenamed(source, target)
+    renamed = _renamed(df, mapping)
     present = set(renamed.columns)
     cols = []
     for name, dtype in TRANSACTION_TYPES.items():
@@ -79,23 +99,17 @@ def scan_transactions(
 ) -> DataFrame:
     """Scan invoice lines from ``path`` (Parquet, CSV or a table name).
 
-    For CSV the engine schema is declared up front, so no inference pass runs;
-    ``mapping`` maps header names to engine names.
+    CSV columns are found by their header names, whatever their order; ``mapping``
+    maps these names to the engine's.  Files whose headers differ, and values that
+    are no number or time of a known format, raise an error.
     """
     if fmt == "table":
         raw = spark.table(path)
     elif fmt == "csv":
-        reader = spark.read.option("header", True)
-        for k, v in (options or {}).items():
-            reader = reader.option(k, v)
-        if mapping:
-            inverse = {v: k for k, v in mapping.items()}
-            fields = [
-                T.StructField(inverse.get(n, n), t, True) for n, t in TRANSACTION_TYPES.items()
-            ]
-        else:
-            fields = [T.StructField(n, t, True) for n, t in TRANSACTION_TYPES.items()]
-        raw = reader.schema(T.StructType(fields)).csv(path)
+        reader = spark.read.options(**{"header": True, "enforceSchema": False, **(options or {})})
+        names = reader.csv(path).columns
+        text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        return to_transactions(_parsed(_renamed(reader.schema(text).csv(path), mapping)))
     else:
         reader = spark.read
         for k, v in (options or {}).items():

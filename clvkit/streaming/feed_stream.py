@@ -1,18 +1,21 @@
 """Stream the landing feed into the typed invoice-lines table.
 
 Each micro-batch is first reduced to the latest row per file line within the
-batch and written to ``<log>/batch_id=<id>``.  The typed table and the
-quarantine are the merge of the whole log (latest load per file line) parsed
-as in the batch ingest; ``compact_feed`` materialises them.
+batch and written to ``<log>/batch_id=<id>``.  ``merge_log`` merges the batches
+that came since the last merge into the table of current lines, which then gives
+the typed table and the quarantine as in the batch ingest.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clvkit.sources import sinks
-from clvkit.sources.feed import FEED_COLUMNS, FEED_SCHEMA, latest_feed_lines, parse_feed_lines, quarantined_lines, typed_lines
+from clvkit.sources.feed import FEED_COLUMNS, FEED_SCHEMA, latest_feed_lines, merge_feed_lines
+from clvkit.sources.versions import VersionedTable
 
 
 def start_feed_stream(
@@ -41,17 +44,25 @@ def start_feed_stream(
     return writer.start()
 
 
-def current_feed_lines(spark: SparkSession, log_path: str) -> DataFrame:
-    """Latest load of every file line over the whole change log."""
-    return latest_feed_lines(spark.read.parquet(log_path).select(*FEED_COLUMNS))
+def merge_log(spark: SparkSession, log_path: str, table: VersionedTable) -> DataFrame:
+    """Merge new batches into the table of current file lines and return it."""
+    new = new_batches(spark, log_path, table.upto)
+    current = table.read()
+    if new is None:
+        return current if current is not None else spark.createDataFrame([], FEED_SCHEMA)
+    rows, upto = new
+    incoming = rows.select(*FEED_COLUMNS)
+    merged = latest_feed_lines(incoming) if current is None else merge_feed_lines(current, incoming)
+    return table.replace(merged, upto)
 
 
-def compact_feed(spark: SparkSession, log_path: str, table_path: str, quarantine_path: str) -> DataFrame:
-    """Write the typed table and the quarantine from the log; return the typed rows."""
-    parsed = parse_feed_lines(current_feed_lines(spark, log_path)).persist()
+def new_batches(spark: SparkSession, log_path: str, upto: int) -> tuple[DataFrame, int] | None:
+    """Rows of the batches after ``upto`` and the last of them; None if there are none."""
     try:
-        sinks.write_parquet(quarantined_lines(parsed), quarantine_path)
-        sinks.write_parquet(typed_lines(parsed), table_path)
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(table_path)
+        log = spark.read.parquet(log_path).where(F.col("batch_id") > upto)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    last = log.agg(F.max("batch_id")).first()[0]
+    return None if last is None else (log.where(F.col("batch_id") <= last), int(last))

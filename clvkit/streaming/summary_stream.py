@@ -19,10 +19,14 @@ from clvkit.operators.cleaning import clean_transactions
 from clvkit.operators.summary import rollup_orders, validation_from_orders
 from clvkit.settings import DEFAULTS, ValuationSettings
 from clvkit.sources import sinks
+from clvkit.sources.versions import VersionedTable
+from clvkit.streaming.feed_stream import new_batches
 from clvkit.sources.transactions import TRANSACTION_TYPES, to_transactions
 
 LINE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in TRANSACTION_TYPES.items()])
 
+ORDER_SCHEMA = "customer_id STRING, invoice_no STRING, invoice_ts TIMESTAMP_NTZ, order_value DOUBLE"
+
 
 def start_summary_stream(
     spark: SparkSession,
@@ -52,15 +56,22 @@ def start_summary_stream(
     return writer.start()
 
 
-def current_orders(spark: SparkSession, log_path: str) -> DataFrame:
-    """Order totals summed over every batch of the log."""
-    return (
-        spark.read.parquet(log_path)
-        .groupBy("customer_id", "invoice_no", "invoice_ts")
-        .agg(F.sum("order_value").alias("order_value"))
+def merge_log(spark: SparkSession, log_path: str, table: VersionedTable) -> DataFrame:
+    """Add new batches to the table of order totals and return it."""
+    new = new_batches(spark, log_path, table.upto)
+    current = table.read()
+    if new is None:
+        return current if current is not None else spark.createDataFrame([], ORDER_SCHEMA)
+    rows, upto = new
+    columns = ["customer_id", "invoice_no", "invoice_ts", "order_value"]
+    orders = rows.select(*columns)
+    if current is not None:
+        orders = orders.union(current.select(*columns))
+    return table.replace(
+        orders.groupBy(*columns[:3]).agg(F.sum("order_value").alias("order_value")), upto
     )
 
 
-def current_summary(spark: SparkSession, log_path: str, settings: ValuationSettings = DEFAULTS) -> DataFrame:
+def current_summary(orders: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
     """The validation summary over everything streamed so far."""
-    return validation_from_orders(current_orders(spark, log_path), settings)
+    return validation_from_orders(orders, settings)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from clvkit.operators import cleaning, summary
 from clvkit.sources import sinks
-from clvkit.sources.feed import FEED_SCHEMA, latest_feed_lines, merge_feed_lines, parse_feed_lines
+from clvkit.sources.feed import FEED_SCHEMA, latest_feed_lines, merge_feed_lines, parse_feed_lines, typed_lines
+from clvkit.sources.versions import VersionedTable
 from clvkit.streaming import feed_stream, summary_stream
 
 T0 = dt.datetime(2025, 3, 10, 8, 0)
@@ -86,7 +87,8 @@ def test_feed_stream_restart_gives_batch_result(spark, odd_dir, scratch_dir):
     late.repartition(2).write.parquet(os.path.join(landing, "part=2"))
     feed_stream.start_feed_stream(spark, landing, log, ckpt, max_files_per_trigger=1).awaitTermination()
     feed_stream.start_feed_stream(spark, landing, log, ckpt).awaitTermination()
-    streamed = feed_stream.compact_feed(spark, log, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q"))
+    lines = feed_stream.merge_log(spark, log, VersionedTable(spark, os.path.join(scratch_dir, "t")))
+    streamed = typed_lines(parse_feed_lines(lines))
     batch = parse_feed_lines(latest_feed_lines(feed)).where(F.col("reason").isNull())
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
@@ -101,7 +103,9 @@ def test_summary_stream_matches_batch(spark, odd_dir, scratch_dir):
     q.awaitTermination()
     q = summary_stream.start_summary_stream(spark, landing, log, ckpt)
     q.awaitTermination()
-    streamed = {r["customer_id"]: r for r in summary_stream.current_summary(spark, log).collect()}
+    streamed = {r["customer_id"]: r for r in summary_stream.current_summary(
+        summary_stream.merge_log(spark, log, VersionedTable(spark, os.path.join(scratch_dir, "t")))
+    ).collect()}
     from clvkit.sources.transactions import to_transactions
 
     batch = {r["customer_id"]: r for r in summary.validation_summary(cleaning.clean_transactions(to_transactions(lines))).collect()}

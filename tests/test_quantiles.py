@@ -28,7 +28,7 @@ def test_selection_rounds_when_brackets_are_large(spark):
     """A tiny local limit forces the sketch-and-count rounds."""
     df = spark.range(20000).select(((F.col("id") * 7919) % 20011).cast("double").alias("v"))
     vals = np.array([r[0] for r in df.collect()])
-    got = quantiles.order_statistics(df, "v", [0, 4999, 10000, 19999], accuracy=100, local_limit=50)
+    got = quantiles.order_statistics(df, "v", [0, 4999, 10000, 19999], accuracy=100)
     srt = np.sort(vals)
     assert got == {0: srt[0], 4999: srt[4999], 10000: srt[10000], 19999: srt[19999]}
 

@@ -10,88 +10,52 @@ only the rest goes through the tokenizer's merges.
 from __future__ import annotations
 
 import os
-import unicodedata
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from clvkit.llm.tables import read_table
 from clvkit.llm.word_cache import WordCache
 
-#: Pre-token pattern of the lower-cased word vocabulary.
-PRE_TOKENS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
-)
 WORD_END = "</w>"
 COUNT_LIMIT = 2048
 
 
-def _byte_letters() -> dict[str, int]:
-    """The printable letter by which byte-level vocabularies write each byte."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-def single_token_words(tokenizer) -> frozenset[str]:
-    """Words that the tokenizer encodes, alone, as exactly one token."""
-    letters = _byte_letters()
-    words = []
-    for entry in tokenizer.get_vocab(with_added_tokens=False):
-        if entry.endswith(WORD_END) and len(entry) > len(WORD_END):
-            raw = bytes(letters[c] for c in entry[: -len(WORD_END)])
-            try:
-                words.append(raw.decode())
-            except UnicodeDecodeError:  # part of a character: never a whole word
-                continue
-    encoded = tokenizer.encode_batch(words, add_special_tokens=False)
-    return frozenset(
-        word
-        for word, tokens in zip(words, encoded)
-        if len(tokens.ids) == 1 and PRE_TOKENS.findall(word) == [word]
-    )
+def single_token_words(tokenizer: Tokenizer) -> frozenset[str]:
+    """Pre-tokens, as the vocabulary writes them, that are exactly one token each."""
+    entries = tokenizer.get_vocab(with_added_tokens=False)
+    words = [e.removesuffix(WORD_END) for e in entries if e.endswith(WORD_END) and e != WORD_END]
+    return frozenset(w for w in words if len(tokenizer.model.tokenize(w)) == 1)
 
 
 class TokenCounter:
     """Counts tokens of texts under a lower-casing word-end vocabulary file."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._single = single_token_words(self._tokenizer)
-        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
+        tokenizer = Tokenizer.from_file(path)
+        self._normalize = tokenizer.normalizer.normalize_str
+        self._pre_tokens = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._merge = tokenizer.model.tokenize
+        self._single = single_token_words(tokenizer)
+        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self._words = WordCache(self._count_words, limit=500_000)
 
     def _count_words(self, words: list[str]) -> list[int]:
-        counts, rest, owner = [0] * len(words), [], []
-        for i, word in enumerate(words):
-            pieces = [word]
-            if "<" in word:
-                pieces = self._special.split(word)
-                counts[i] = len(pieces) - 1  # each special string is one token
-            for piece in pieces:
-                plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-                for token in PRE_TOKENS.findall(plain):
-                    if token in self._single:
-                        counts[i] += 1
-                    else:
-                        rest.append(token)
-                        owner.append(i)
-        if rest:  # one call for all: each pre-token stays a word of its own between spaces
-            merged = self._tokenizer.encode(" ".join(rest), add_special_tokens=False)
-            for i, tokens in zip(owner, np.bincount(merged.word_ids).tolist(), strict=True):
-                counts[i] += tokens
-        return counts
+        return list(map(self._count_word, words))
+
+    def _count_word(self, word: str) -> int:
+        pieces = self._special.split(word) if "<" in word else [word]
+        count = len(pieces) - 1  # each special string is one token
+        for piece in pieces:
+            for token, _ in self._pre_tokens(self._normalize(piece)):
+                count += 1 if token in self._single else len(self._merge(token))
+        return count
 
     def count(self, text: str) -> int:
         words = text.replace("\n", " ").split(" ")

@@ -18,6 +18,7 @@ SCHEMA = "doc_id long, text string, n_tokens int"
 TEXTS = [
     None, "", " ", "  a  b ", "tab\tline\n\n end ", "It's 12345 O'Clock, don't!", "ΟΔΟΣ İstanbul ½",
     "<|endoftext|> a<|startoftext|>b <s> </s>", "漢字 \U0001F600 ▁x\x00\x85y", "a" * 3000, "word " * 2000,
+    "\U00019036\u024a \u02b8\U0001e6fe \ua7cb",  # characters that Unicode versions treat differently
 ]
 
 

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clvkit.operators import cleaning, cohorts, fitting, profiles, reports, scoring, segments, simple, split, summary, tiers
+from clvkit.operators import cancellations, cleaning, cohorts, fitting, profiles, reports, scoring, segments, simple, split, summary, tiers
 from clvkit.operators.params import (
     BGNBD_NAMES,
     GAMMA_GAMMA_NAMES,
@@ -231,6 +231,12 @@ def discounted_clv(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("customer_id", "bgnbd_clv")
 
 
+def value_net_of_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """Model value as bought, and on the goods that customers kept."""
+    orders = cut_lineage(cancellations.net_orders(_lines(spark, folder)))
+    return pipeline.value_net_of_cancellations(orders, *_baseline(spark, folder))
+
+
 def discounted_clv_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Model value with the one-time-buyer fallback under the 'q_below_one' set."""
     bg, gg = stored_params(read_table(spark, folder, "model_params"), "q_below_one")
@@ -642,3 +648,25 @@ def ingest_invoice_feed(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_parquet(quarantined_lines(parsed), f"{out}/quarantine")
     return sinks.write_and_read_parquet(typed_lines(parsed), f"{out}/typed_lines")
 
+
+def refresh_customer_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer values as of the latest invoice, with newly landed files taken in.
+
+    Landed invoices that the history already has are left out.  Both models are
+    fitted anew; fits, quarantined lines and predictions are written.
+    """
+    out = output_path(spark, "refresh_customer_values")
+    parsed = cut_lineage(parse_feed_lines(latest_feed_lines(_feed(spark, folder))))
+    sinks.write_parquet(quarantined_lines(parsed), f"{out}/quarantine")
+    history = _lines(spark, folder)
+    landed = typed_lines(parsed).select(history.columns).join(history.select("invoice_no"), "invoice_no", "left_anti")
+    clean = cleaning.clean_transactions(history.unionByName(landed))
+    customers = cut_lineage(spread(summary.summary_at_end(clean)))
+    bg, gg, _ = pipeline.fit_models(customers)
+    sinks.write_parquet(bg.to_df(spark), f"{out}/bgnbd_params")
+    sinks.write_parquet(gg.to_df(spark), f"{out}/gamma_gamma_params")
+    found = pipeline.segment_customers(customers, bg.params, gg.params, _actions(spark, folder)).predictions
+    as_of = clean.agg(F.max("invoice_ts").alias("as_of_ts"))
+    dated = cut_lineage(F.broadcast(as_of).crossJoin(found))
+    sinks.write_csv(dated, f"{out}/predictions")
+    return dated

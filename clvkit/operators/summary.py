@@ -154,6 +154,11 @@ def holdout_purchases(clean: DataFrame, settings: ValuationSettings = DEFAULTS)
     )
 
 
+def summary_of_train_orders(orders: DataFrame) -> DataFrame:
+    """The customer summary of orders that all lie in the train period, with their ``split_ts``."""
+    return _kept(_activity(orders.withColumn("period", F.lit("train")))).select(*SUMMARY_COLUMNS)
+
+
 def summary_at_end(clean: DataFrame) -> DataFrame:
     """The customer summary over all clean lines, with tenure running to the last time."""
     orders = rollup_orders(clean)

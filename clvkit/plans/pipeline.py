@@ -13,8 +13,7 @@
 Tables read more than once (the customer summary, the scored predictions) are
 checkpointed into the session's shared checkpoint folder, so each expensive
 stage runs once and a lost executor never re-reads the raw lines.  Both
-valuations are computed on the same customer table, so the reference-style
-join of the two model outputs never shuffles.
+valuations are computed on the same customer table, so their outputs need no join.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from clvkit.operators import cleaning, profiles, reports, scoring, segments, simple, split, summary, tiers
 from clvkit.operators.fitting import fit_bgnbd, fit_gamma_gamma
 from clvkit.operators.params import BGNBDParams, FitResult, GammaGammaParams
-from clvkit.session import cut_lineage
+from clvkit.session import cut_lineage, spread
 from clvkit.settings import DEFAULTS, ValuationSettings
 from clvkit.sources import sinks
 
@@ -148,6 +147,27 @@ def value_probabilistic(validation: DataFrame, settings: ValuationSettings = DEF
     )
 
 
+def value_net_of_cancellations(
+    orders: DataFrame, bg: BGNBDParams, gg: GammaGammaParams, settings: ValuationSettings = DEFAULTS
+) -> DataFrame:
+    """Model value of each customer as bought and after cancellations (see ``net_orders``).
+
+    The net columns are NULL for customers who kept too little for a summary.
+    """
+
+    def valued(kept: DataFrame) -> DataFrame:
+        customers = spread(summary.summary_of_train_orders(kept))
+        return scoring.with_model_scores(customers, bg.cols(), gg.cols(), settings)
+
+    net = valued(orders.where("net_units > 0").withColumn("order_value", F.col("net_value"))).select(
+        "customer_id",
+        F.col("n_orders").alias("net_orders"),
+        F.col("monetary").alias("net_monetary"),
+        F.col("bgnbd_clv").alias("net_clv"),
+    )
+    return valued(orders).select("customer_id", "n_orders", "monetary", "bgnbd_clv").join(net, "customer_id", "left")
+
+
 @dataclass
 class Segmented:
     predictions: DataFrame

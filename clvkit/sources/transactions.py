@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clvkit.sources.feed import parse_time
+from clvkit.sources.named_csv import read_named_csv
 
 # Engine column name -> Spark type of a typed invoice line.
 TRANSACTION_TYPES: dict[str, T.DataType] = {
@@ -54,7 +55,7 @@ def _renamed(df: DataFrame, mapping: Mapping[str, str] | None) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Numbers and times from text; blank text is NULL, unreadable text an error."""
+    """Numbers and times from text; only NULL stays NULL, unreadable text is an error."""
     parsers = {
         "quantity": lambda c: c.try_cast("bigint"),
         "unit_price": lambda c: c.try_cast("double"),
@@ -65,7 +66,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
         text = F.trim(F.col(name))
         value = parsers[name](text)
         problem = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
-        return F.when(text == "", None).when(text.isNotNull() & value.isNull(), problem).otherwise(value)
+        return F.when(text.isNotNull() & value.isNull(), problem).otherwise(value)
 
     return lines.withColumns({name: column(name) for name in parsers if name in lines.columns})
 
@@ -99,17 +100,16 @@ def scan_transactions(
 ) -> DataFrame:
     """Scan invoice lines from ``path`` (Parquet, CSV or a table name).
 
-    CSV columns are found by their header names, whatever their order; ``mapping``
-    maps these names to the engine's.  Files whose headers differ, and values that
-    are no number or time of a known format, raise an error.
+    CSV columns are found by their header names, whose order may differ from file to
+    file; ``mapping`` maps these names to the engine's.  An empty field is NULL.  Files
+    that lack a column, and values that are no number or time of a known format,
+    raise an error.
     """
     if fmt == "table":
         raw = spark.table(path)
     elif fmt == "csv":
-        reader = spark.read.options(**{"header": True, "enforceSchema": False, **(options or {})})
-        names = reader.csv(path).columns
-        text = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        return to_transactions(_parsed(_renamed(reader.schema(text).csv(path), mapping)))
+        fields = read_named_csv(spark, path, list(mapping or TRANSACTION_COLUMNS), options)
+        return to_transactions(_parsed(_renamed(fields, mapping)))
     else:
         reader = spark.read
         for k, v in (options or {}).items():
@@ -118,6 +118,11 @@ def scan_transactions(
     return to_transactions(raw, mapping)
 
 
+def scan_retail_export(spark: SparkSession, path: str) -> DataFrame:
+    """Typed invoice lines of the classic retail export, one row per exported line."""
+    return scan_transactions(spark, path, "csv", RETAIL_EXPORT_NAMES)
+
+
 def scan_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed invoice lines of the ``invoice_lines`` table in ``folder``."""
     return scan_transactions(spark, f"{folder.rstrip('/')}/invoice_lines.parquet")

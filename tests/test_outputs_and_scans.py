@@ -86,6 +86,34 @@ def test_csv_columns_are_found_by_name(spark, scratch_dir):
     assert two.customer_id is None and two.unit_price is None
 
 
+def test_csv_columns_may_change_order_between_files(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.csv", "w") as out:
+        out.write(HEADER + '536365,0071,"A ""B"", C\nD ",6,12/1/2010 8:26,2.55, 17850,France\n')
+    with open(f"{scratch_dir}/b.csv", "w") as out:
+        names = HEADER.strip().split(",")
+        out.write(",".join(reversed(names)) + "\n" + "France,17851,1.5,12/31/2010 18:05,-2,,0072,C536366\n")
+    one, two = scan_transactions(spark, scratch_dir, "csv", RETAIL_EXPORT_NAMES).orderBy("invoice_no").collect()
+    assert (one.stock_code, one.description, one.customer_id) == ("0071", 'A "B", C\nD ', " 17850")
+    assert (two.invoice_no, two.quantity, two.unit_price, two.description) == ("C536366", -2, 1.5, None)
+
+
+@pytest.mark.parametrize("quantity", ["1.5", " ", "six", "99999999999999999999"])
+def test_unreadable_quantities_raise(spark, scratch_dir, quantity):
+    with open(f"{scratch_dir}/lines.csv", "w") as out:
+        out.write(HEADER + f"536365,85123A,HOLDER,{quantity},12/1/2010 8:26,2.55,17850,France\n")
+    with pytest.raises(Exception, match="unreadable quantity"):
+        scan_transactions(spark, scratch_dir, "csv", RETAIL_EXPORT_NAMES).collect()
+
+
+def test_files_without_a_header_or_with_more_columns_raise(spark, scratch_dir):
+    line = "536365,85123A,HOLDER,6,12/1/2010 8:26,2.55,17850,France"
+    for name, text in {"bare": f"{line}\n", "wide": f"{HEADER}{line},more\n"}.items():
+        with open(f"{scratch_dir}/{name}.csv", "w") as out:
+            out.write(text)
+        with pytest.raises(Exception, match="no single header|MALFORMED"):
+            scan_transactions(spark, f"{scratch_dir}/{name}.csv", "csv", RETAIL_EXPORT_NAMES).collect()
+
+
 def test_unreadable_csv_values_raise(spark, scratch_dir):
     path = f"{scratch_dir}/lines.csv"
     with open(path, "w") as out:

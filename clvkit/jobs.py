@@ -23,6 +23,7 @@ from clvkit.operators.params import (
     param_sets,
     stored_params,
 )
+from clvkit.operators.quantiles import exact_median, exact_quantiles_of
 from clvkit.plans import pipeline
 from clvkit.session import cut_lineage, output_root, spread
 from clvkit.settings import DEFAULTS
@@ -294,8 +295,6 @@ def forecast_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def clv_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, total and exact median model value."""
-    from clvkit.operators.quantiles import exact_median
-
     scored = _scored_baseline(spark, folder)
     median = exact_median(scored, "bgnbd_clv")
     return scored.agg(F.avg("bgnbd_clv").alias("avg_clv"), F.sum("bgnbd_clv").alias("total_clv")).withColumn(
@@ -328,10 +327,9 @@ def score_customers(spark: SparkSession, folder: str) -> DataFrame:
         .select("param_set", "customer_id", "prob_alive", "predicted_purchases", "predicted_avg_value", "bgnbd_clv")
     )
     names = [r["param_set"] for r in params.select("param_set").distinct().collect()]
-    edges = {}
-    for name in names:
-        edges[name] = tiers.quartile_edges(scored.where(F.col("param_set") == name), "bgnbd_clv")
-    rows = [(n, *[None if e is None else float(e) for e in edges[n]]) for n in names]
+    values = {f"set{i}": F.when(F.col("param_set") == name, F.col("bgnbd_clv")) for i, name in enumerate(names)}
+    edges = exact_quantiles_of(scored, {key: (value, tiers.QUARTILES) for key, value in values.items()})
+    rows = [(name, *found) for name, found in zip(names, edges.values())]
     edge_df = F.broadcast(spark.createDataFrame(rows, "param_set STRING, q1 DOUBLE, q2 DOUBLE, q3 DOUBLE"))
     out = scored.join(edge_df, "param_set", "inner")
     rank = tiers.tier_rank(F.col("bgnbd_clv"), F.col("q1"), F.col("q2"), F.col("q3"))

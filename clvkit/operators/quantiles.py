@@ -11,7 +11,8 @@ quantiles here are found by distributed selection instead:
    statistic, otherwise the two nearest candidates bracket it;
 3. an open bracket repeats step 1 on the values inside it.
 
-The same steps run at every size, and only candidates reach the driver.  Each
+Several columns share each job.  The same steps run at every size, and only
+candidates reach the driver.  Each
 round shrinks a bracket by the sketch's accuracy, so 10^12 values need three
 rounds.  Quantiles interpolate linearly between order statistics: the p quantile
 sits at position ``p * (n - 1)`` counting from 0.
@@ -21,35 +22,87 @@ NULL and NaN values are left out.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Relative rank error of one round is one over this.
 ACCURACY = 10_000
 
 
-def _values(df: DataFrame, col: str) -> DataFrame:
-    v = F.col(col).cast("double")
-    return df.select(v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
+def _number(col: Column) -> Column:
+    v = col.cast("double")
+    return F.when(~F.isnan(v), v)
 
 
-def _approx(values: DataFrame, probes: Sequence[float], accuracy: int):
+def _inside(v: Column, lo: float | None, hi: float | None) -> Column:
+    c = F.lit(True)
+    if lo is not None:
+        c = c & (v > F.lit(lo))
+    if hi is not None:
+        c = c & (v < F.lit(hi))
+    return c
+
+
+def _candidates(values: DataFrame, brackets: Mapping[tuple, Sequence[float]], accuracy: int) -> dict[str, set[float]]:
+    """Per column, approximate quantiles of the values inside each of its brackets."""
     row = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", list(probes), accuracy).alias("c"),
+        *[
+            F.percentile_approx(F.when(_inside(F.col(name), lo, hi), F.col(name)), list(probes), accuracy).alias(f"b{i}")
+            for i, ((name, lo, hi), probes) in enumerate(brackets.items())
+        ]
     ).first()
-    return int(row["n"]), [float(x) for x in (row["c"] or [])]
+    found: dict[str, set[float]] = {}
+    for (name, _, _), got in zip(brackets, row):
+        found.setdefault(name, set()).update(got or [])
+    return found
 
 
-def _rank_counts(values: DataFrame, candidates: Sequence[float]) -> list[tuple[float, int, int]]:
+def _rank_counts(values: DataFrame, candidates: Mapping[str, set[float]]) -> dict[str, list[tuple[float, int, int]]]:
+    """Per column and candidate c, in ascending order: c, how many values are < c and <= c."""
+    asked = [(name, c) for name, cs in candidates.items() for c in sorted(cs)]
     aggs = []
-    for i, c in enumerate(candidates):
-        aggs.append(F.count_if(F.col("v") < F.lit(c)).alias(f"lt{i}"))
-        aggs.append(F.count_if(F.col("v") <= F.lit(c)).alias(f"le{i}"))
+    for i, (name, c) in enumerate(asked):
+        aggs.append(F.count_if(F.col(name) < F.lit(c)).alias(f"lt{i}"))
+        aggs.append(F.count_if(F.col(name) <= F.lit(c)).alias(f"le{i}"))
     row = values.agg(*aggs).first()
-    return [(c, int(row[f"lt{i}"]), int(row[f"le{i}"])) for i, c in enumerate(candidates)]
+    counts: dict[str, list[tuple[float, int, int]]] = {}
+    for i, (name, c) in enumerate(asked):
+        counts.setdefault(name, []).append((c, int(row[2 * i]), int(row[2 * i + 1])))
+    return counts
+
+
+def _search(
+    values: DataFrame, ranks: Mapping[str, Iterable[int]], sizes: Mapping[str, int], accuracy: int
+) -> dict[tuple[str, int], float]:
+    """Exact value at each (column, rank); every round serves all columns with two jobs."""
+    found: dict[tuple[str, int], float] = {}
+    # per target: open bracket (lo, hi) and the counts #(v <= lo), #(v < hi)
+    state: dict[tuple[str, int], tuple[float | None, float | None, int, int]] = {
+        (name, int(k)): (None, None, 0, sizes[name]) for name, ks in ranks.items() for k in ks
+    }
+    while still_open := [target for target in state if target not in found]:
+        brackets: dict[tuple, set[float]] = {}
+        for name, k in still_open:
+            lo, hi, base, upper = state[name, k]
+            centre = (k - base + 0.5) / (upper - base)
+            brackets.setdefault((name, lo, hi), set()).update(
+                min(1.0, max(0.0, centre + j / accuracy)) for j in (-3, -1, 0, 1, 3)
+            )
+        counts = _rank_counts(values, _candidates(values, brackets, accuracy))
+        for name, k in still_open:
+            lo, hi, base, upper = state[name, k]
+            for c, lt, le in counts[name]:
+                if lt <= k < le:
+                    found[name, k] = c
+                    break
+                if le <= k and (lo is None or c > lo):
+                    lo, base = c, le
+                if lt > k and (hi is None or c < hi):
+                    hi, upper = c, lt
+            state[name, k] = (lo, hi, base, upper)
+    return found
 
 
 def order_statistics(
@@ -64,74 +117,50 @@ def order_statistics(
     ``df`` should be checkpointed: it is read a few times.  Every round leaves out
     at least the values at the ends of a bracket, so the search always ends.
     """
-    values = _values(df, col)
+    values = df.select(_number(F.col(col)).alias("v"))
     if n is None:
-        n = int(values.count())
-    wanted = sorted(set(int(k) for k in ranks))
-    found: dict[int, float] = {}
-    # per rank: open bracket (lo, hi) and the counts #(v <= lo), #(v < hi)
-    state: dict[int, tuple[float | None, float | None, int, int]] = {
-        k: (None, None, 0, n) for k in wanted
-    }
-    while open_ranks := [k for k in wanted if k not in found]:
-        groups: dict[tuple, list[int]] = {}
-        for k in open_ranks:
-            groups.setdefault(state[k][:2], []).append(k)
-        candidates: set[float] = set()
-        step = 1.0 / accuracy
-        for (lo, hi), ks in groups.items():
-            _, _, base, upper = state[ks[0]]
-            m = upper - base
-            probes = sorted(
-                {min(1.0, max(0.0, (k - base + 0.5) / m + j * step)) for k in ks for j in (-3, -1, 0, 1, 3)}
-            )
-            candidates.update(_approx(values.where(_inside(lo, hi)), probes, accuracy)[1])
-        counts = _rank_counts(values, sorted(candidates))
-        for k in open_ranks:
-            lo, hi, base, upper = state[k]
-            for c, lt, le in counts:
-                if lt <= k < le:
-                    found[k] = c
-                    break
-                if le <= k and (lo is None or c > lo):
-                    lo, base = c, le
-                if lt > k and (hi is None or c < hi):
-                    hi, upper = c, lt
-            state[k] = (lo, hi, base, upper)
-    return found
+        n = int(values.agg(F.count("v")).first()[0])
+    return {k: v for (_, k), v in _search(values, {"v": ranks}, {"v": n}, accuracy).items()}
 
 
-def _inside(lo: float | None, hi: float | None):
-    c = F.lit(True)
-    if lo is not None:
-        c = c & (F.col("v") > F.lit(lo))
-    if hi is not None:
-        c = c & (F.col("v") < F.lit(hi))
-    return c
+def exact_quantiles_of(
+    df: DataFrame, columns: Mapping[str, tuple[Column, Sequence[float]]], accuracy: int = ACCURACY
+) -> dict[str, list[float | None]]:
+    """Linearly interpolated quantiles of several columns, found by one shared search.
+
+    ``columns`` gives each result's name, its values and the probabilities asked for;
+    a column without values has None for each.
+    """
+    if not columns:
+        return {}
+    values = df.select(*[_number(c).alias(name) for name, (c, _) in columns.items()])
+    sizes = values.agg(*[F.count(F.col(name)).alias(name) for name in columns]).first().asDict()
+    ends = {
+        name: [(h := p * (sizes[name] - 1), k := math.floor(h), min(k + 1, sizes[name] - 1)) for p in probs]
+        for name, (_, probs) in columns.items()
+        if sizes[name]
+    }
+    ranks = {name: {k for _, *pair in spots for k in pair} for name, spots in ends.items()}
+    stats = _search(values, ranks, sizes, accuracy)
+    return {
+        name: [stats[name, lo] + (stats[name, hi] - stats[name, lo]) * (h - lo) for h, lo, hi in ends[name]]
+        if name in ends
+        else [None for _ in probs]
+        for name, (_, probs) in columns.items()
+    }
 
 
 def exact_quantiles(
     df: DataFrame, col: str, probs: Sequence[float], accuracy: int = ACCURACY
 ) -> list[float | None]:
     """Linearly interpolated quantiles of ``df[col]`` at ``probs`` (None if empty)."""
-    values = _values(df, col)
-    n = int(values.count())
-    if n == 0:
-        return [None for _ in probs]
-    positions = []
-    ranks = set()
-    for p in probs:
-        h = float(p) * (n - 1)
-        k0 = int(math.floor(h))
-        k1 = min(k0 + 1, n - 1)
-        positions.append((h, k0, k1))
-        ranks.update((k0, k1))
-    stats = order_statistics(df, col, sorted(ranks), n=n, accuracy=accuracy)
-    out = []
-    for h, k0, k1 in positions:
-        lo, hi = stats[k0], stats[k1]
-        out.append(lo + (hi - lo) * (h - k0))
-    return out
+    return exact_quantiles_of(df, {"v": (F.col(col), probs)}, accuracy)["v"]
+
+
+def exact_medians(df: DataFrame, *cols: str) -> tuple[float | None, ...]:
+    """Medians of several columns."""
+    found = exact_quantiles_of(df, {f"v{i}": (F.col(c), [0.5]) for i, c in enumerate(cols)})
+    return tuple(median for (median,) in found.values())
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:
@@ -141,4 +170,4 @@ def exact_median(df: DataFrame, col: str) -> float | None:
 
 def approx_quantile_row(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
     """One lazy row ``q`` (array) of approximate quantiles: rank error <= n / accuracy."""
-    return _values(df, col).agg(F.percentile_approx("v", list(probs), accuracy).alias("q"))
+    return df.agg(F.percentile_approx(_number(F.col(col)), list(probs), accuracy).alias("q"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clvkit.operators.quantiles import exact_median, exact_quantiles
+from clvkit.operators.quantiles import exact_medians, exact_quantiles, exact_quantiles_of
 
 
 def _edge(lo: Column, hi: Column, i: Column, bins: int) -> Column:
@@ -63,8 +63,7 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int, groups:
 
 def clv_histogram(predictions: DataFrame, bins: int = 50, cap_quantile: float = 0.95) -> DataFrame:
     """Model-value histogram up to its 95th percentile, with uncapped mean and median."""
-    cap = exact_quantiles(predictions, "bgnbd_clv", [cap_quantile])[0]
-    median = exact_median(predictions, "bgnbd_clv")
+    cap, median = exact_quantiles(predictions, "bgnbd_clv", [cap_quantile, 0.5])
     kept = predictions.where(F.col("bgnbd_clv") <= F.lit(cap)) if cap is not None else predictions.limit(0)
     mean = F.broadcast(predictions.agg(F.avg("bgnbd_clv").alias("mean_clv")))
     return (
@@ -139,9 +138,8 @@ def validation_points(scores: DataFrame) -> DataFrame:
 
 def model_comparison_points(predictions: DataFrame) -> DataFrame:
     """(segment, simple, model) per customer and the smaller 95th percentile."""
-    qs = exact_quantiles(predictions, "simple_clv_npv", [0.95])[0]
-    qb = exact_quantiles(predictions, "bgnbd_clv", [0.95])[0]
-    bound = None if qs is None or qb is None else min(qs, qb)
+    ends = exact_quantiles_of(predictions, {c: (F.col(c), [0.95]) for c in ("simple_clv_npv", "bgnbd_clv")})
+    bound = None if [None] in ends.values() else min(end for (end,) in ends.values())
     return predictions.select(
         "customer_id", "strategic_segment", "simple_clv_npv", "bgnbd_clv", F.lit(bound).cast("double").alias("diag_bound")
     )
@@ -150,7 +148,7 @@ def model_comparison_points(predictions: DataFrame) -> DataFrame:
 def segment_matrix_points(predictions: DataFrame, medians: tuple[float | None, float | None] | None = None) -> DataFrame:
     """Each customer's two values, both medians and the size of its segment."""
     if medians is None:
-        medians = (exact_median(predictions, "simple_clv_npv"), exact_median(predictions, "bgnbd_clv"))
+        medians = exact_medians(predictions, "simple_clv_npv", "bgnbd_clv")
     sizes = F.broadcast(
         predictions.groupBy("strategic_segment").agg(F.count(F.lit(1)).cast("bigint").alias("segment_customers"))
     )

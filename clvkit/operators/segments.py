@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clvkit.operators.quantiles import exact_median
+from clvkit.operators.quantiles import exact_medians
 
 PREDICTION_COLUMNS = [
     "customer_id",
@@ -50,7 +50,7 @@ def segment_label(high_simple: Column, high_model: Column) -> Column:
 
 def segment_medians(combined: DataFrame) -> tuple[float | None, float | None]:
     """Exact medians of ``simple_clv_npv`` and ``bgnbd_clv``."""
-    return exact_median(combined, "simple_clv_npv"), exact_median(combined, "bgnbd_clv")
+    return exact_medians(combined, "simple_clv_npv", "bgnbd_clv")
 
 
 def with_strategic_segments(combined: DataFrame, medians: tuple[float | None, float | None] | None = None) -> DataFrame:

@@ -33,6 +33,20 @@ def test_selection_rounds_when_brackets_are_large(spark):
     assert got == {0: srt[0], 4999: srt[4999], 10000: srt[10000], 19999: srt[19999]}
 
 
+def test_columns_share_one_search(spark):
+    df = spark.range(9000).select(
+        ((F.col("id") * 7919) % 9001).cast("double").alias("a"),
+        F.when(F.col("id") % 3 == 0, F.lit(float("nan"))).otherwise(F.col("id") % 10).alias("b"),
+        F.lit(None).cast("double").alias("c"),
+    )
+    pdf = np.array(df.select("a", "b").collect())
+    asked = {name: (F.col(name), [0.1, 0.5, 0.95]) for name in "abc"}
+    got = quantiles.exact_quantiles_of(df, asked, accuracy=100)
+    assert got["a"] == pytest.approx(list(np.quantile(pdf[:, 0], [0.1, 0.5, 0.95])), rel=1e-12)
+    assert got["b"] == pytest.approx(list(np.nanquantile(pdf[:, 1], [0.1, 0.5, 0.95])), rel=1e-12)
+    assert got["c"] == [None] * 3
+
+
 def test_empty_and_null_values(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "v DOUBLE")
     assert quantiles.exact_quantiles(df, "v", [0.5]) == [None]

@@ -18,8 +18,9 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-#: Weak parts: a bare secret of 40 characters, and the address of a service.
-BARE_SECRET = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
+#: Weak parts: a bare secret of 40 characters, and the address of a service.  A secret may
+#: directly follow ``=``, as in environment files.
+BARE_SECRET = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
 ENDPOINT = r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?"
 KINDS = ("assign", "access", "hex", "bare_secret", "endpoint")
 MIN_VALUE = 6

@@ -36,6 +36,17 @@ def test_weak_parts_count_only_together(spark):
     assert secrets.find_secrets(docs).columns == [*docs.columns, "secrets"]
 
 
+def test_secrets_in_environment_files(spark):
+    text = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={BARE}\nS3_URL=https://store.example:9000\n"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = secrets.find_secrets(docs).first()["secrets"]
+    assert [(secrets.KINDS[s["kind"]], text[s["start"] : s["end"]]) for s in found] == [
+        ("access", ACCESS), ("bare_secret", BARE), ("endpoint", "https://store.example:9000")
+    ]
+    masked = secrets.mask_secrets(docs).first()["text"]
+    assert masked == text.replace(ACCESS, "[SECRET]").replace(BARE, "[SECRET]")
+
+
 def test_chat_round_trip_and_attachments(spark):
     control = "<|end|>\n&amp; </s>[INST] <<SYS>> &lt;"  # made-up text full of control strings
     part = chat_format.PART_TYPE

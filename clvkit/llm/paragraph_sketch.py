@@ -19,19 +19,51 @@ from clvkit.llm.tables import written
 TABLES = 3
 FINGERPRINT_CELLS = 4
 #: Shorter runs of sentences are not worth a paragraph of their own.
-PARAGRAPH = r"[^\n]{80,}?[.!?](?=\s|$)|[^\n]+"
+PARAGRAPH = r"[^\n]{80,}?(?:[.!?](?=\s|$)|[。！？｡؟।۔])|[^\n]+"
+#: Longer paragraphs are cut at word boundaries, one in so many of which is marked.
+LONG_PARAGRAPH = 240
+WORDS_PER_CUT = 8
+#: A word with the space before it; runs of over 32 characters count as single characters.
+WORD = r"\s*(?:\S{1,32}+(?!\S)|\S)|\s+"
+#: Up to a marked boundary, or to the longest size where none comes.
+PIECE = r"[\s\S]{80,400}?\n|[\s\S]{1,400}"
 CHECK = 7919
 PASSES = 12
 
 
+def _pieces(paragraph: Column) -> Column:
+    """Cut a paragraph at word boundaries chosen by a hash of the words around them."""
+
+    def marked(words: Column) -> Column:
+        return F.zip_with(
+            words,
+            F.slice(words, F.lit(2), F.size(words)),
+            lambda word, after: F.when(
+                after.isNotNull() & (F.pmod(F.xxhash64(word, after), F.lit(WORDS_PER_CUT)) == 0),
+                F.concat(word, F.lit("\n")),
+            ).otherwise(word),
+        )
+
+    words = F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0))
+    # A paragraph has no line breaks of its own, so they can stand for the marks.
+    text = F.array_join(F.transform(F.array(words), marked)[0], "")
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    return F.transform(pieces, lambda p: F.translate(p, "\n", ""))
+
+
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of the paragraphs of a text; none for null or empty ones.
 
     A paragraph ends at a line break, or at the first end of a sentence after 80
-    characters, so that texts written in one line have several as well.
+    characters.  Where that gives over 240 characters, it also ends at word boundaries
+    that depend only on the words around them.  So a long text has several paragraphs
+    whatever its form, and those away from an edit stay the same.
     """
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
-    return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))
+    pieces = F.transform(
+        found, lambda p: F.when(F.length(p) > LONG_PARAGRAPH, _pieces(p)).otherwise(F.array(p))
+    )
+    return F.array_distinct(F.transform(F.flatten(pieces), lambda p: F.xxhash64(p)))
 
 
 def _cell(digest: Column, table: int, cells: Column, seed: int) -> Column:

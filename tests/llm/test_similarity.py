@@ -92,3 +92,16 @@ def test_sketches_recover_differences(spark):
     joined = pairs.join(paragraph_differences(pairs), "pair")
     shares = {r[0]: r[1] for r in joined.select("pair", likeness(*(joined[c] for c in ("old", "new", "removed", "added")))).collect()}
     assert shares[0] == shares[4] == 1 and shares[1] == 0.8 and shares[3] == 0
+
+
+def test_texts_in_one_line_keep_paragraphs_through_edits(spark):
+    rng = random.Random(6)
+    # Texts made up for the test, none with a space after a mark that ends a sentence.
+    words = " ".join(f"word{rng.randrange(500)}" for _ in range(600))
+    signs = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(3000))
+    sentences = "。".join(signs[i : i + 30] for i in range(0, 3000, 30))
+    for text in (words, signs, sentences, "code(a,b);" * 300):
+        edited = "new " + text[: len(text) * 3 // 4] + "x" * (len(text) // 4)
+        pairs = spark.createDataFrame([(text, edited)], "a string, b string")
+        old, new = pairs.select(paragraph_digests(pairs.a), paragraph_digests(pairs.b)).first()
+        assert len(set(old) & set(new)) >= (0.5 * len(old) if text[:5] != "code(" else 1)

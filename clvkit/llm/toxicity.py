@@ -23,8 +23,10 @@ from clvkit.llm.tables import read_table
 from clvkit.llm.word_cache import WordCache
 
 #: Bounds of the sample a model is fitted on: texts per label and characters per text.
+#: Longer texts take part with pieces from all over the text.
 FIT_TEXTS = 2000
 FIT_CHARS = 5_000
+FIT_PIECES = 20
 HELD_OUT_FOLDS = 5
 
 WINDOW, STEP = 32, 24  # words; neighbouring windows share eight
@@ -134,11 +136,33 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % HELD_OUT_FOLDS == 0, F.lit(True))
 
 
+def fit_excerpt(text: Column) -> Column:
+    """Texts of up to ``FIT_CHARS`` characters whole, of others evenly spread pieces.
+
+    The first piece begins with the text and the last one ends with it.  Words that
+    the edge of a piece cuts are left out.
+    """
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    size = FIT_CHARS // FIT_PIECES
+    pieces = [
+        F.regexp_replace(
+            F.substring(
+                padded,
+                F.floor((F.length(padded) - size) * i / (FIT_PIECES - 1)).cast("int") + 1,
+                F.lit(size),
+            ),
+            r"^\S*\s+|\s+\S*$",
+            "",
+        )
+        for i in range(FIT_PIECES)
+    ]
+    return F.when(F.length(text) <= FIT_CHARS, text).otherwise(F.concat_ws(" ", *pieces))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Fit on at most ``FIT_TEXTS`` texts per label, none of them held out.
 
-    Longer texts than ``FIT_CHARS`` are left to scoring.  Without labelled texts of
-    both kinds there is no model.
+    Without labelled texts of both kinds there is no model.
     """
     usable = labels.where(~is_held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
     usable = usable.select("doc_id", "toxic")
@@ -151,8 +175,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     ]
     rows = (
         docs.select("doc_id", "text")
-        .where(F.length("text") <= FIT_CHARS)
+        .where(F.col("text").isNotNull())
         .join(F.broadcast(sample[0].union(sample[1])), "doc_id")
+        .select("doc_id", "toxic", fit_excerpt(F.col("text")).alias("text"))
         .dropDuplicates(["doc_id"])
         .toPandas()
         .sort_values("doc_id")

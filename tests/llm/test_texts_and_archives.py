@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clvkit.llm import chat_format, secrets, web_archive
 from clvkit.llm.recurrent import AttentionGru
-from clvkit.llm.toxicity import rate_toxicity
+from clvkit.llm.toxicity import FIT_CHARS, rate_toxicity
 
 # Credentials made up for the test.
 ACCESS, BARE = "AKIA" + "Q7" * 8, "aB3/" * 10
@@ -126,6 +126,23 @@ def test_toxicity_is_learned_from_stems(spark):
     assert unlabelled.agg(F.max("toxicity")).first()[0] == 0
 
 
+def test_toxicity_is_learned_from_long_texts(spark):
+    rng = np.random.default_rng(8)
+    # Nonsense words again, in texts that are all too long to be fitted on whole.
+    syllables = ["ta", "ne", "ri", "so", "lu", "mek", "dor", "vi"]
+    rows = []
+    for i in range(300):
+        words = ["".join(s) for s in rng.choice(syllables, (1200, 3))]
+        if i % 3 == 0:
+            words[10::50] = ["grubb" + w for w in words[10::50]]
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert docs.where(F.length("text") <= FIT_CHARS).isEmpty()
+    rated = rate_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")).toPandas()
+    held = rated[[zlib.crc32(str(i).encode()) % 5 == 0 for i in rated["doc_id"]]]
+    assert ((held["toxicity"] >= 0.5) == (held["doc_id"] % 3 == 0)).mean() > 0.95
+
+
 def test_pipeline_keeps_clean_documents(spark, odd_dir):
     import corpus_pipeline
 

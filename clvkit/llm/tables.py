@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clvkit.session import checkpoint_dir
 
@@ -27,3 +28,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, by: str, parts: int = 16) -> DataFrame:
+    """Join rows with the one row of their group, however many rows a group has.
+
+    The rows of a group are dealt to ``parts`` by column ``by``.  A group's row is copied
+    only to the parts in which the group occurs, so small groups cost no copies.
+    """
+    dealt = rows.withColumn("group_part", F.pmod(F.xxhash64(by), F.lit(parts)))
+    places = dealt.select(key, "group_part").distinct().join(groups, key)
+    return dealt.join(places, [key, "group_part"]).drop("group_part")

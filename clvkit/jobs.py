@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clvkit.operators import cancellations, cleaning, cohorts, fitting, profiles, reports, scoring, segments, simple, split, summary, tiers
+from clvkit.operators import cancellations, cleaning, cohorts, fitting, profiles, reports, scoring, segments, simple, split, summary, tiers, uncertainty
 from clvkit.operators.params import (
     BGNBD_NAMES,
     GAMMA_GAMMA_NAMES,
@@ -438,6 +438,13 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def value_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """95% intervals of the fitted parameters and the portfolio value; all refits are written."""
+    found = uncertainty.value_uncertainty(_summary(spark, folder))
+    sinks.write_parquet(found.resamples, output_path(spark, "value_uncertainty") + "/resamples")
+    return found.intervals
+
+
 # ---------------------------------------------------------------- segments
 
 

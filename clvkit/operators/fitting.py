@@ -1,10 +1,11 @@
 """Penalised maximum-likelihood fits of the BG/NBD and Gamma-Gamma models.
 
-Each fit is a damped Newton search over log-parameters.  One Spark aggregation
-per step returns the summed log-likelihood with its analytic gradient and
-Hessian over every customer, so only a few dozen numbers reach the driver and
-the customer table is read once per step, never collected.  The input is
-checkpointed first, so lost executors re-read a short lineage.
+Each fit is a damped Newton search over log-parameters.  One Spark aggregation per
+step returns the summed log-likelihood with its analytic gradient and Hessian, so only
+a few dozen numbers reach the driver and the customer table is read once per step,
+never collected.  Many weightings of the customers can be fitted at once: they share
+every pass over the table.  The input is checkpointed first, so lost executors re-read
+a short lineage.
 
 Objectives (means over customers, minimised):
 
@@ -16,339 +17,231 @@ Objectives (means over customers, minimised):
 The search starts from 0.1 for every parameter, modifies the Hessian to be
 positive definite (absolute eigenvalues), caps steps, backtracks on the
 Armijo rule and stops when the largest log-parameter gradient is below
-``tol``; ``converged`` is false when it stopped on the iteration cap.
+``tol``; ``converged`` is false when it stopped before.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clvkit.functions.special import py_digamma, py_trigamma
+from clvkit.functions import likelihoods
 from clvkit.operators.params import BGNBDParams, FitResult, GammaGammaParams
 from clvkit.session import cut_lineage
 from clvkit.settings import DEFAULTS, ValuationSettings
 
+# Python workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(likelihoods)
 
+ROWS_AT_ONCE = 100_000  # customers times weightings that a task evaluates together
+LOG_BOUNDS = (-30.0, 30.0)
+LONGEST_STEP = 2.0
 
-def _sym(h: dict[tuple[int, int], float], k: int) -> np.ndarray:
-    out = np.zeros((k, k))
-    for (i, j), v in h.items():
-        out[i, j] = out[j, i] = v
-    return out
 
+def sums_by_set(data: DataFrame, sets: np.ndarray, evaluate: Callable[[pd.DataFrame, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up ``evaluate(customers, weights)`` over all customers, one row for each set.
 
-def _lgamma(z: np.ndarray) -> np.ndarray:
-    return np.array([math.lgamma(float(v)) for v in np.ravel(z)]).reshape(np.shape(z))
+    ``sets`` numbers the weightings (see ``resample_weights``).  Tasks add up their own
+    customers first, and Spark the tasks.
+    """
+    rows_at_once = max(1, ROWS_AT_ONCE // len(sets))
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for batch in batches:
+            for start in range(0, len(batch), rows_at_once):
+                part = batch.iloc[start : start + rows_at_once]
+                found = evaluate(part, likelihoods.resample_weights(part["key"].to_numpy(), sets))
+                total = found if total is None else total + found
+        if total is not None:
+            yield pd.DataFrame({"place": range(len(total)), "sums": list(total)})
+
+    parts = data.mapInPandas(partial, "place int, sums array<double>")
+    width = parts.select("place", F.posexplode("sums").alias("column", "value"))
+    found = width.groupBy("place", "column").agg(F.sum("value").alias("value")).toPandas()
+    if found.empty:
+        raise ValueError("cannot fit a model on zero customers")
+    return found.pivot(index="place", columns="column", values="value").to_numpy()
+
+
+@dataclass
+class Search:
+    """Where each search ended: parameters, objective, whether at the optimum, and steps."""
+
+    theta: np.ndarray
+    objective: np.ndarray
+    converged: np.ndarray
+    steps: np.ndarray
+
+
+def penalised(sums: np.ndarray, theta: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Objective, gradient and Hessian in log-parameters, from sums as ``likelihoods`` gives them."""
+    k = theta.shape[1]
+    n = sums[:, 0]
+    value = -sums[:, 1] / n + penalty * (theta**2).sum(axis=1)
+    gradient = theta * (-sums[:, 2 : 2 + k] / n[:, None] + 2 * penalty * theta)
+    hessian = np.zeros((len(theta), k, k))
+    rows, columns = np.triu_indices(k)
+    hessian[:, rows, columns] = hessian[:, columns, rows] = -sums[:, 2 + k :] / n[:, None]
+    hessian += 2 * penalty * np.eye(k)
+    hessian = theta[:, :, None] * theta[:, None, :] * hessian + gradient[:, :, None] * np.eye(k)
+    return value, gradient, hessian
+
+
+def _newton_steps(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    values, vectors = np.linalg.eigh(hessian)
+    values = np.abs(values)
+    values = np.maximum(values, 1e-8 * np.maximum(1.0, values.max(axis=1, keepdims=True)))
+    step = -np.einsum("nij,nj->ni", vectors, np.einsum("nji,nj->ni", vectors, gradient) / values)
+    return step * np.minimum(1.0, LONGEST_STEP / np.maximum(np.abs(step).max(axis=1, keepdims=True), 1e-300))
 
 
-def _digamma(z: np.ndarray) -> np.ndarray:
-    return np.array([py_digamma(float(v)) for v in np.ravel(z)]).reshape(np.shape(z))
+def newton_minimise(
+    sums: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    start: np.ndarray,
+    penalty: float,
+    max_iter: int = 100,
+    tol: float = 1e-9,
+) -> Search:
+    """Minimise each row's objective over log-parameters, all rows side by side.
 
+    ``sums(rows, theta)`` gives the likelihood sums of the chosen rows.
+    """
+    everyone = np.arange(len(start))
+    phi = np.log(start)
+    value, gradient, hessian = penalised(sums(everyone, start), start, penalty)
+    steps, scale = np.zeros(len(start), int), np.ones(len(start))
+    direction = _newton_steps(gradient, hessian)
+    usable = np.isfinite(value)
+    while True:
+        open_rows = usable & (np.abs(gradient).max(axis=1) >= tol) & (steps < max_iter) & (scale > 2.0**-30)
+        rows = np.flatnonzero(open_rows)
+        if not len(rows):
+            break
+        slope = (gradient[rows] * direction[rows]).sum(axis=1)
+        tried = np.clip(phi[rows] + scale[rows, None] * direction[rows], *LOG_BOUNDS)
+        new_value, new_gradient, new_hessian = penalised(sums(rows, np.exp(tried)), np.exp(tried), penalty)
+        # The last digits of the objective are noise once a search is at its optimum.
+        allowed = value[rows] + 1e-4 * scale[rows] * slope + 1e-14 * np.abs(value[rows])
+        better = np.isfinite(new_value) & np.isfinite(new_gradient).all(axis=1) & (new_value <= allowed)
+        scale[rows[~better]] /= 2
+        done = rows[better]
+        # Rounding keeps some gradients from falling below the tolerance.
+        stuck = (np.abs(new_gradient[better]).max(axis=1) < 1e-7) & (
+            np.abs(new_gradient[better]).max(axis=1) >= 0.5 * np.abs(gradient[done]).max(axis=1)
+        )
+        phi[done], value[done] = tried[better], new_value[better]
+        gradient[done], hessian[done] = new_gradient[better], new_hessian[better]
+        direction[done] = _newton_steps(gradient[done], hessian[done])
+        steps[done] += 1
+        scale[done] = np.where(stuck, 0.0, 1.0)
+    converged = usable & (np.abs(gradient).max(axis=1) < max(tol, 1e-6))
+    return Search(np.exp(phi), value, converged, steps)
+
+
+def purchase_histories(summary: DataFrame) -> DataFrame:
+    """What the purchase model is fitted on: x, tx and T of every customer."""
+    key = F.xxhash64("customer_id") if "customer_id" in summary.columns else F.lit(0).cast("long")
+    return summary.select(
+        key.alias("key"),
+        F.col("frequency").cast("double").alias("x"),
+        F.col("recency").cast("double").alias("tx"),
+        F.col("tenure").cast("double").alias("T"),
+    )
 
-def _trigamma(z: np.ndarray) -> np.ndarray:
-    return np.array([py_trigamma(float(v)) for v in np.ravel(z)]).reshape(np.shape(z))
 
+def spend_histories(repeat: DataFrame) -> DataFrame:
+    """What the spend model is fitted on: x and m of every repeat buyer."""
+    key = F.xxhash64("customer_id") if "customer_id" in repeat.columns else F.lit(0).cast("long")
+    return repeat.where(F.col("frequency") > 0).select(
+        key.alias("key"), F.col("frequency").cast("double").alias("x"), F.col("monetary").cast("double").alias("m")
+    )
 
-def frequency_histogram(data: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct repeat-purchase counts and how many customers have each.
 
-    Every log-gamma term of both likelihoods depends on the parameters and x
-    only, so it is evaluated once per distinct x on the driver.  Distinct
-    counts x_1 < x_2 < ... sum to at most the number of orders, so there are at
-    most sqrt(2 * orders) of them: a few thousand even for 10^12 orders.
-    """
-    rows = data.groupBy("x").agg(F.count(F.lit(1)).alias("n")).collect()
-    xs = np.array([float(r["x"]) for r in rows])
-    ns = np.array([float(r["n"]) for r in rows])
-    return xs, ns
+def _bgnbd_sums(data: DataFrame, sets: np.ndarray, scales: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    def sums(rows: np.ndarray, theta: np.ndarray) -> np.ndarray:
+        scale = scales[rows]
 
+        def evaluate(part: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
+            x, tx, T = (part[c].to_numpy() for c in ("x", "tx", "T"))
+            return likelihoods.bgnbd_sums(x, tx[:, None] / scale, T[:, None] / scale, weights, theta)
 
-def _staged(data: DataFrame, stages: list[dict[str, Column]]) -> DataFrame:
-    """Add named columns stage by stage, so each stage refers to the previous by name.
+        return sums_by_set(data, sets[rows], evaluate)
 
-    Catalyst keeps a non-trivial expression used several times as one column
-    instead of copying it into every consumer.
-    """
-    out = data
-    for stage in stages:
-        out = out.select("*", *[c.alias(n) for n, c in stage.items()])
-    return out
+    return sums
 
 
-def _bgnbd_evaluate(data: DataFrame, hist, theta: Sequence[float]) -> tuple[int, float, np.ndarray, np.ndarray]:
-    """Sum of the BG/NBD log-likelihood with its gradient and Hessian.
+def longest_tenures(data: DataFrame, sets: np.ndarray) -> np.ndarray:
+    """The longest T among the customers of each weighting."""
 
-    The log-sum-exp term and its derivatives are summed by Spark; the
-    log-gamma terms come from the frequency histogram.
-    """
-    rf, alphaf, af, bf = (float(v) for v in theta)
-    r, alpha, a, b = (F.lit(v) for v in (rf, alphaf, af, bf))
-    x, tx, T = F.col("x"), F.col("tx"), F.col("T")
-    one = F.lit(1.0)
-    rep = x > 0
-    bx1 = F.when(rep, b + x - one).otherwise(one)
-    staged = _staged(
-        data,
-        [
-            {
-                "aT": alpha + T,
-                "atx": alpha + tx,
-                "bx1": bx1,
-            },
-            {
-                "u": -(r + x) * F.log(F.col("aT")),
-                "w": F.log(a) - F.log(F.col("bx1")) - (r + x) * F.log(F.col("atx")),
-            },
-            {
-                "rho": F.when(rep, one / (one + F.exp(F.col("u") - F.col("w")))).otherwise(F.lit(0.0)),
-                "lse": F.when(
-                    rep,
-                    F.greatest("u", "w") + F.log1p(F.exp(-F.abs(F.col("u") - F.col("w")))),
-                ).otherwise(F.col("u")),
-                "du0": -F.log(F.col("aT")),
-                "du1": -(r + x) / F.col("aT"),
-                "dw0": -F.log(F.col("atx")),
-                "dw1": -(r + x) / F.col("atx"),
-                "dw2": one / a,
-                "dw3": -one / F.col("bx1"),
-            },
-        ],
-    )
-    rho = F.col("rho")
-    du = [F.col("du0"), F.col("du1"), F.lit(0.0), F.lit(0.0)]
-    dw = [F.col("dw0"), F.col("dw1"), F.col("dw2"), F.col("dw3")]
-    d2u = {(0, 1): -one / F.col("aT"), (1, 1): (r + x) / (F.col("aT") * F.col("aT"))}
-    d2w = {
-        (0, 1): -one / F.col("atx"),
-        (1, 1): (r + x) / (F.col("atx") * F.col("atx")),
-        (2, 2): -one / (a * a),
-        (3, 3): one / (F.col("bx1") * F.col("bx1")),
-    }
-    pairs = [(i, j) for i in range(4) for j in range(i, 4)]
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("lse").alias("l")]
-    for i in range(4):
-        aggs.append(F.sum((one - rho) * du[i] + rho * dw[i]).alias(f"g{i}"))
-    for i, j in pairs:
-        h = rho * (one - rho) * (dw[i] - du[i]) * (dw[j] - du[j])
-        if (i, j) in d2u:
-            h = h + (one - rho) * d2u[(i, j)]
-        if (i, j) in d2w:
-            h = h + rho * d2w[(i, j)]
-        aggs.append(F.sum(h).alias(f"h{i}{j}"))
-    row = staged.agg(*aggs).first()
-    n = int(row["n"])
-    lse_sum = float(row["l"]) if row["l"] is not None else 0.0
-    g = np.array([row[f"g{i}"] or 0.0 for i in range(4)], dtype=float)
-    h = _sym({p: row[f"h{p[0]}{p[1]}"] or 0.0 for p in pairs}, 4)
-
-    xs, ns = hist
-    l = lse_sum + float(ns @ (_lgamma(rf + xs) + _lgamma(bf + xs) - _lgamma(af + bf + xs)))
-    l += n * (-math.lgamma(rf) + rf * math.log(alphaf) + math.lgamma(af + bf) - math.lgamma(bf))
-    dg_r, dg_b, dg_ab = _digamma(rf + xs), _digamma(bf + xs), _digamma(af + bf + xs)
-    tg_r, tg_b, tg_ab = _trigamma(rf + xs), _trigamma(bf + xs), _trigamma(af + bf + xs)
-    g = g + np.array(
-        [
-            ns @ dg_r + n * (-py_digamma(rf) + math.log(alphaf)),
-            n * rf / alphaf,
-            -(ns @ dg_ab) + n * py_digamma(af + bf),
-            ns @ (dg_b - dg_ab) + n * (py_digamma(af + bf) - py_digamma(bf)),
-        ]
-    )
-    t_ab = py_trigamma(af + bf)
-    s_ab = float(ns @ tg_ab)
-    h = h + np.array(
-        [
-            [ns @ tg_r - n * py_trigamma(rf), n / alphaf, 0.0, 0.0],
-            [n / alphaf, -n * rf / (alphaf * alphaf), 0.0, 0.0],
-            [0.0, 0.0, n * t_ab - s_ab, n * t_ab - s_ab],
-            [0.0, 0.0, n * t_ab - s_ab, n * (t_ab - py_trigamma(bf)) + float(ns @ tg_b) - s_ab],
-        ]
-    )
-    return n, l, g, h
+    def longest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start : start + 1000]
+                drawn = likelihoods.resample_weights(part["key"].to_numpy(), sets) > 0
+                yield pd.DataFrame({"place": range(len(sets)), "T": (drawn * part["T"].to_numpy()[:, None]).max(axis=0)})
 
+    found = data.mapInPandas(longest, "place int, T double").groupBy("place").agg(F.max("T").alias("T")).toPandas()
+    if found.empty:
+        raise ValueError("cannot fit a model on zero customers")
+    return found.sort_values("place")["T"].clip(lower=1.0).to_numpy()
 
-def _gamma_gamma_evaluate(data: DataFrame, hist, consts, theta: Sequence[float]) -> tuple[int, float, np.ndarray, np.ndarray]:
-    """Sum of the Gamma-Gamma log-likelihood with its gradient and Hessian.
 
-    Spark sums only the terms in ``ln(x m + v)``; the terms in ``ln m`` and
-    ``ln x`` are fixed sums computed once, the log-gamma terms come from the
-    frequency histogram.
-    """
-    pf, qf, vf = (float(t) for t in theta)
-    p, q, v = (F.lit(t) for t in (pf, qf, vf))
-    x = F.col("x")
-    one = F.lit(1.0)
-    staged = _staged(data, [{"s": x * F.col("m") + v}, {"ls": F.log(F.col("s")), "k": p * x + q}])
-    s, ls, k = F.col("s"), F.col("ls"), F.col("k")
-    row = staged.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(k * ls).alias("k_ls"),
-        F.sum(x * ls).alias("x_ls"),
-        F.sum(ls).alias("ls"),
-        F.sum(k / s).alias("k_s"),
-        F.sum(x / s).alias("x_s"),
-        F.sum(one / s).alias("inv_s"),
-        F.sum(k / (s * s)).alias("k_s2"),
-    ).first()
-    n = int(row["n"])
-    sums = {c: float(row[c] or 0.0) for c in ("k_ls", "x_ls", "ls", "k_s", "x_s", "inv_s", "k_s2")}
-    xs, ns = hist
-    sum_xlnm, sum_lnm, sum_xlnx = consts
-    px = pf * xs
-    l = float(ns @ (_lgamma(px + qf) - _lgamma(px)))
-    l += n * (-math.lgamma(qf) + qf * math.log(vf)) + pf * sum_xlnm - sum_lnm + pf * sum_xlnx - sums["k_ls"]
-    d_pq, d_p = _digamma(px + qf), _digamma(px)
-    t_pq, t_p = _trigamma(px + qf), _trigamma(px)
-    g = np.array(
-        [
-            float(ns @ (xs * (d_pq - d_p))) + sum_xlnm + sum_xlnx - sums["x_ls"],
-            float(ns @ d_pq) - n * py_digamma(qf) + n * math.log(vf) - sums["ls"],
-            n * qf / vf - sums["k_s"],
-        ]
-    )
-    h = np.array(
-        [
-            [float(ns @ (xs * xs * (t_pq - t_p))), float(ns @ (xs * t_pq)), -sums["x_s"]],
-            [float(ns @ (xs * t_pq)), float(ns @ t_pq) - n * py_trigamma(qf), n / vf - sums["inv_s"]],
-            [-sums["x_s"], n / vf - sums["inv_s"], -n * qf / (vf * vf) + sums["k_s2"]],
-        ]
-    )
-    return n, l, g, h
+def search_bgnbd(data: DataFrame, sets: np.ndarray, start, penalty: float, max_iter: int = 100, tol: float = 1e-9) -> Search:
+    """Fit every weighting; ``start`` and the result have alpha in days."""
+    scales = longest_tenures(data, sets)
+    in_days = np.stack([np.ones_like(scales), scales, np.ones_like(scales), np.ones_like(scales)], axis=1)
+    first = np.full((len(sets), 4), 0.1) if start is None else start / in_days
+    found = newton_minimise(_bgnbd_sums(data, sets, scales), first, penalty, max_iter, tol)
+    found.theta = found.theta * in_days
+    return found
 
 
-def newton_minimise(
-    evaluate: Callable[[np.ndarray], tuple[int, float, np.ndarray, np.ndarray]],
-    start: np.ndarray,
-    penalty: float,
-    max_iter: int = 100,
-    tol: float = 1e-9,
-    log_bounds: tuple[float, float] = (-30.0, 30.0),
-) -> tuple[np.ndarray, float, bool, int]:
-    """Minimise ``-mean(l) + penalty * |theta|^2`` over ``log theta``.
+def search_gamma_gamma(data: DataFrame, sets: np.ndarray, start, penalty: float, max_iter: int = 100, tol: float = 1e-9) -> Search:
+    """Fit every weighting of the repeat buyers."""
 
-    ``evaluate(theta)`` returns ``(n, sum l, sum dl/dtheta, sum d2l/dtheta2)``.
-    Returns ``(theta, objective, converged, iterations)``.
-    """
+    def sums(rows: np.ndarray, theta: np.ndarray) -> np.ndarray:
+        return sums_by_set(
+            data,
+            sets[rows],
+            lambda part, weights: likelihoods.gamma_gamma_sums(part["x"].to_numpy(), part["m"].to_numpy(), weights, theta),
+        )
+
+    return newton_minimise(sums, np.full((len(sets), 3), 0.1) if start is None else start, penalty, max_iter, tol)
 
-    def objective(theta):
-        n, l, g, h = evaluate(theta)
-        if n == 0:
-            raise ValueError("cannot fit a model on zero customers")
-        f = -l / n + penalty * float(theta @ theta)
-        grad = -g / n + 2.0 * penalty * theta
-        hess = -h / n + 2.0 * penalty * np.eye(len(theta))
-        # chain rule to log-parameters
-        g_phi = theta * grad
-        h_phi = np.outer(theta, theta) * hess + np.diag(g_phi)
-        return f, g_phi, h_phi
-
-    phi = np.log(np.asarray(start, dtype=float))
-    f, g, h = objective(np.exp(phi))
-    converged = False
-    it = 0
-    while it < max_iter:
-        if not np.all(np.isfinite(g)) or not math.isfinite(f):
-            break
-        if np.max(np.abs(g)) < tol:
-            converged = True
-            break
-        it += 1
-        vals, vecs = np.linalg.eigh(h)
-        vals = np.maximum(np.abs(vals), 1e-8 * max(1.0, float(np.max(np.abs(vals)))))
-        step = -(vecs @ ((vecs.T @ g) / vals))
-        biggest = float(np.max(np.abs(step)))
-        if biggest > 2.0:
-            step *= 2.0 / biggest
-        slope = float(g @ step)
-        t = 1.0
-        accepted = False
-        for _ in range(40):
-            cand = np.clip(phi + t * step, *log_bounds)
-            try:
-                fc, gc, hc = objective(np.exp(cand))
-            except (ValueError, OverflowError):
-                fc = math.inf
-            if math.isfinite(fc) and fc <= f + 1e-4 * t * slope:
-                accepted = True
-                break
-            t *= 0.5
-        if not accepted:
-            # no decrease possible at machine precision: at the optimum or stuck
-            converged = bool(np.max(np.abs(g)) < 1e-6)
-            break
-        small_change = abs(f - fc) <= 1e-15 * max(1.0, abs(f))
-        phi, f, g, h = cand, fc, gc, hc
-        if small_change and np.max(np.abs(g)) < 1e-6:
-            converged = True
-            break
-    return np.exp(phi), f, converged, it
+
+ALL_ONCE = np.zeros(1, np.int64)  # the weighting that has every customer once
+
+
+def _result(kind: type, found: Search) -> FitResult:
+    return FitResult(kind(*map(float, found.theta[0])), float(found.objective[0]), bool(found.converged[0]), int(found.steps[0]))
 
 
 def fit_bgnbd(
-    summary: DataFrame,
-    settings: ValuationSettings = DEFAULTS,
-    max_iter: int = 100,
-    tol: float = 1e-9,
+    summary: DataFrame, settings: ValuationSettings = DEFAULTS, max_iter: int = 100, tol: float = 1e-9
 ) -> FitResult:
     """Fit r, alpha, a, b to every summary customer (one-time buyers included)."""
-    base = summary.select(
-        F.col("frequency").cast("double").alias("x"),
-        F.col("recency").cast("double").alias("tx"),
-        F.col("tenure").cast("double").alias("T"),
-    )
-    scale_row = base.agg(F.max("T").alias("s")).first()
-    scale = float(scale_row["s"]) if scale_row and scale_row["s"] else 1.0
-    data = cut_lineage(
-        base.select("x", (F.col("tx") / scale).alias("tx"), (F.col("T") / scale).alias("T"))
-    )
-    hist = frequency_histogram(data)
-    theta, f, converged, it = newton_minimise(
-        lambda th: _bgnbd_evaluate(data, hist, th), np.full(4, 0.1), settings.penalty, max_iter, tol
-    )
-    r, alpha, a, b = (float(v) for v in theta)
-    return FitResult(BGNBDParams(r, alpha * scale, a, b), f, converged, it)
+    data = cut_lineage(purchase_histories(summary))
+    return _result(BGNBDParams, search_bgnbd(data, ALL_ONCE, None, settings.penalty, max_iter, tol))
 
 
 def fit_gamma_gamma(
-    repeat: DataFrame,
-    settings: ValuationSettings = DEFAULTS,
-    max_iter: int = 100,
-    tol: float = 1e-9,
+    repeat: DataFrame, settings: ValuationSettings = DEFAULTS, max_iter: int = 100, tol: float = 1e-9
 ) -> FitResult:
     """Fit p, q, v to the repeat buyers' order counts and mean order values."""
-    data = cut_lineage(
-        repeat.where(F.col("frequency") > 0).select(
-            F.col("frequency").cast("double").alias("x"), F.col("monetary").cast("double").alias("m")
-        )
-    )
-    hist = frequency_histogram(data)
-    c = data.agg(
-        F.sum(F.col("x") * F.log("m")).alias("xlnm"),
-        F.sum(F.log("m")).alias("lnm"),
-        F.sum(F.col("x") * F.log("x")).alias("xlnx"),
-    ).first()
-    consts = (float(c["xlnm"] or 0.0), float(c["lnm"] or 0.0), float(c["xlnx"] or 0.0))
-    theta, f, converged, it = newton_minimise(
-        lambda th: _gamma_gamma_evaluate(data, hist, consts, th), np.full(3, 0.1), settings.penalty, max_iter, tol
-    )
-    p, q, v = (float(t) for t in theta)
-    return FitResult(GammaGammaParams(p, q, v), f, converged, it)
+    data = cut_lineage(spend_histories(repeat))
+    return _result(GammaGammaParams, search_gamma_gamma(data, ALL_ONCE, None, settings.penalty, max_iter, tol))
 
 
 def bgnbd_objective(summary: DataFrame, params: BGNBDParams, penalty: float = 0.01) -> float:
     """The BG/NBD fit objective at ``params`` (alpha in days)."""
-    base = summary.select(
-        F.col("frequency").cast("double").alias("x"),
-        F.col("recency").cast("double").alias("tx"),
-        F.col("tenure").cast("double").alias("T"),
-    )
-    scale = float(base.agg(F.max("T")).first()[0])
-    data = base.select("x", (F.col("tx") / scale).alias("tx"), (F.col("T") / scale).alias("T"))
-    theta = np.array([params.r, params.alpha / scale, params.a, params.b])
-    n, l, _, _ = _bgnbd_evaluate(data, frequency_histogram(data), theta)
-    return -l / n + penalty * float(theta @ theta)
+    data = purchase_histories(summary)
+    scales = longest_tenures(data, ALL_ONCE)
+    theta = np.array([[params.r, params.alpha / scales[0], params.a, params.b]])
+    return float(penalised(_bgnbd_sums(data, ALL_ONCE, scales)(ALL_ONCE, theta), theta, penalty)[0][0])

@@ -11,11 +11,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clvkit.jobs import output_path
+from clvkit.jobs import BASELINE, output_path
+from clvkit.operators.params import stored_params
 from clvkit.sources import sinks
 from clvkit.sources.feed import parse_feed_lines, quarantined_lines, typed_lines
+from clvkit.sources.transactions import read_table
 from clvkit.sources.versions import VersionedTable
-from clvkit.streaming import feed_stream, summary_stream
+from clvkit.streaming import alert_stream, feed_stream, summary_stream
 
 
 def source_state(spark: SparkSession, job: str, table: str) -> str:
@@ -55,3 +57,12 @@ def stream_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     orders = summary_stream.merge_log(spark, f"{state}/log", VersionedTable(spark, f"{state}/orders"))
     return summary_stream.current_summary(orders)
+
+
+def inactivity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose silence makes it likelier than not that they have left, from streamed lines."""
+    source, only = _source(spark, folder, "invoice_lines")
+    state = source_state(spark, "inactivity_alerts", f"{folder}/invoice_lines")
+    params, _ = stored_params(read_table(spark, folder, "model_params"), BASELINE)
+    alert_stream.start_alert_stream(spark, source, state, params, glob=only).awaitTermination()
+    return alert_stream.current_alerts(spark, state)

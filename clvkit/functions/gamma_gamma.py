@@ -34,7 +34,8 @@ def log_likelihood(x, m, p, q, v) -> Column:
 def expected_order_value(x, m, p, q, v) -> Column:
     """Mean order value shrunk toward the population mean ``p v / (q - 1)``.
 
-    Applied unchecked: with q < 1 a one-time buyer gets a negative value.
+    Applied unchecked: with q < 1 a one-time buyer gets a negative value, and with
+    q = 1, where there is no population mean, NULL.
     """
     x, m, p, q, v = map(_c, (x, m, p, q, v))
-    return p * (v + x * m) / (p * x + q - F.lit(1.0))
+    return F.try_divide(p * (v + x * m), p * x + q - F.lit(1.0))

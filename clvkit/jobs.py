@@ -139,9 +139,12 @@ def prepare_customer_data(spark: SparkSession, folder: str) -> DataFrame:
     """The validation summary, written as CSV with the three profiles."""
     out = output_path(spark, "prepare_customer_data")
     prepared = pipeline.prepare_customer_data(_lines(spark, folder), f"{out}/customer_summary")
-    sinks.write_parquet(prepared.dataset_profile, f"{out}/dataset_profile")
-    sinks.write_parquet(prepared.split_profile, f"{out}/split_profile")
-    sinks.write_parquet(prepared.customer_base, f"{out}/customer_base_profile")
+    profiles_by_name = {
+        "dataset_profile": prepared.dataset_profile,
+        "split_profile": prepared.split_profile,
+        "customer_base_profile": prepared.customer_base,
+    }
+    sinks.write_tables(profiles_by_name, out)
     return prepared.validation
 
 
@@ -416,10 +419,13 @@ def value_probabilistic(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted model scores and tiers; fits, tier table and metrics written beside."""
     result = pipeline.value_probabilistic(_validation(spark, folder))
     out = output_path(spark, "value_probabilistic")
-    sinks.write_parquet(result.bgnbd_fit.to_df(spark), f"{out}/bgnbd_params")
-    sinks.write_parquet(result.gamma_gamma_fit.to_df(spark), f"{out}/gamma_gamma_params")
-    sinks.write_parquet(result.tier_summary, f"{out}/tier_summary")
-    sinks.write_parquet(result.metrics, f"{out}/validation_metrics")
+    tables = {
+        "bgnbd_params": result.bgnbd_fit.to_df(spark),
+        "gamma_gamma_params": result.gamma_gamma_fit.to_df(spark),
+        "tier_summary": result.tier_summary,
+        "validation_metrics": result.metrics,
+    }
+    sinks.write_tables(tables, out)
     return result.scores
 
 
@@ -475,9 +481,12 @@ def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
     seg = _segmented(spark, folder)
     out = output_path(spark, "segment_customers")
     sinks.write_csv(seg.predictions, f"{out}/predictions")
-    sinks.write_parquet(seg.portfolio, f"{out}/portfolio_comparison")
-    sinks.write_parquet(seg.segment_summary, f"{out}/segment_summary")
-    sinks.write_parquet(seg.segment_counts, f"{out}/segment_counts")
+    tables = {
+        "portfolio_comparison": seg.portfolio,
+        "segment_summary": seg.segment_summary,
+        "segment_counts": seg.segment_counts,
+    }
+    sinks.write_tables(tables, out)
     return seg.predictions
 
 
@@ -594,11 +603,7 @@ def build_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     seg, holdout = _report_inputs(spark, folder)
     metrics = scoring.validation_metrics(holdout)
     out = output_path(spark, "build_report_tables")
-    rows = []
-    for name, table in pipeline.build_report_tables(seg.predictions, holdout, metrics, seg.medians).items():
-        path = f"{out}/{name}"
-        sinks.write_parquet(table, path)
-        rows.append((name, path))
+    rows = list(sinks.write_tables(pipeline.build_report_tables(seg.predictions, holdout, metrics), out).items())
     listing = spark.createDataFrame(rows, "table STRING, path STRING")
     counts = [
         spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")

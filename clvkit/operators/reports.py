@@ -11,11 +11,16 @@ one row, or one per strategic segment, so broadcasting it is safe).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clvkit.operators.quantiles import exact_medians, exact_quantiles, exact_quantiles_of
 
+#: Charts mark the median and end at the 95th percentile.
+ENDS = (0.5, 0.95)
+
 
 def _edge(lo: Column, hi: Column, i: Column, bins: int) -> Column:
     return F.when(i >= bins, hi).otherwise(i.cast("double") * ((hi - lo) / F.lit(float(bins))) + lo)
@@ -61,9 +66,29 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int, groups:
     )
 
 
-def clv_histogram(predictions: DataFrame, bins: int = 50, cap_quantile: float = 0.95) -> DataFrame:
+@dataclass(frozen=True)
+class ChartEnds:
+    """Medians and 95th percentiles of both values, and of actual and predicted purchases together."""
+
+    simple: tuple[float | None, float | None] = (None, None)
+    model: tuple[float | None, float | None] = (None, None)
+    purchases: float | None = None
+
+
+def chart_ends(predictions: DataFrame, holdout: DataFrame) -> ChartEnds:
+    """Everything that the charts need to know about quantiles, from one search."""
+    purchases = _pooled_purchases(holdout)
+    values = predictions.select("simple_clv_npv", "bgnbd_clv").unionByName(purchases, allowMissingColumns=True)
+    found = exact_quantiles_of(
+        values,
+        {"simple_clv_npv": (F.col("simple_clv_npv"), ENDS), "bgnbd_clv": (F.col("bgnbd_clv"), ENDS), "value": (F.col("value"), ENDS[1:])},
+    )
+    return ChartEnds(tuple(found["simple_clv_npv"]), tuple(found["bgnbd_clv"]), found["value"][0])
+
+
+def clv_histogram(predictions: DataFrame, bins: int = 50, ends: ChartEnds | None = None) -> DataFrame:
     """Model-value histogram up to its 95th percentile, with uncapped mean and median."""
-    cap, median = exact_quantiles(predictions, "bgnbd_clv", [cap_quantile, 0.5])
+    median, cap = ends.model if ends else exact_quantiles(predictions, "bgnbd_clv", ENDS)
     kept = predictions.where(F.col("bgnbd_clv") <= F.lit(cap)) if cap is not None else predictions.limit(0)
     mean = F.broadcast(predictions.agg(F.avg("bgnbd_clv").alias("mean_clv")))
     return (
@@ -92,11 +117,14 @@ def _valid_pairs(scores: DataFrame) -> DataFrame:
     )
 
 
-def purchase_histogram(scores: DataFrame, cap_quantile: float = 0.95) -> DataFrame:
+def _pooled_purchases(scores: DataFrame) -> DataFrame:
+    return _valid_pairs(scores).select(F.explode(F.array("actual", "predicted")).alias("value"))
+
+
+def purchase_histogram(scores: DataFrame, ends: ChartEnds | None = None) -> DataFrame:
     """Actual and predicted purchases in unit bins k = 0..m, m the pooled 95th percentile."""
     pairs = _valid_pairs(scores)
-    pooled = pairs.select(F.explode(F.array("actual", "predicted")).alias("value"))
-    q = exact_quantiles(pooled, "value", [cap_quantile])[0]
+    q = ends.purchases if ends else exact_quantiles(_pooled_purchases(scores), "value", ENDS[1:])[0]
     long = pairs.select(
         F.explode(
             F.array(
@@ -136,10 +164,14 @@ def validation_points(scores: DataFrame) -> DataFrame:
     return pairs.crossJoin(bound)
 
 
-def model_comparison_points(predictions: DataFrame) -> DataFrame:
+def model_comparison_points(predictions: DataFrame, ends: ChartEnds | None = None) -> DataFrame:
     """(segment, simple, model) per customer and the smaller 95th percentile."""
-    ends = exact_quantiles_of(predictions, {c: (F.col(c), [0.95]) for c in ("simple_clv_npv", "bgnbd_clv")})
-    bound = None if [None] in ends.values() else min(end for (end,) in ends.values())
+    if ends:
+        highest = [ends.simple[1], ends.model[1]]
+    else:
+        found = exact_quantiles_of(predictions, {c: (F.col(c), ENDS[1:]) for c in ("simple_clv_npv", "bgnbd_clv")})
+        highest = [end for (end,) in found.values()]
+    bound = None if None in highest else min(highest)
     return predictions.select(
         "customer_id", "strategic_segment", "simple_clv_npv", "bgnbd_clv", F.lit(bound).cast("double").alias("diag_bound")
     )

@@ -62,14 +62,19 @@ def time_split(clean: DataFrame, settings: ValuationSettings = DEFAULTS) -> Data
     )
 
 
-def split_profile(clean: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
-    """Bounds and clean-line count of the train and holdout periods (two rows)."""
-    timed = clean.where(F.col("invoice_ts").isNotNull()).select("invoice_ts")
+def split_profile(clean: DataFrame, settings: ValuationSettings = DEFAULTS, lines: Column | None = None) -> DataFrame:
+    """Bounds and clean-line count of the train and holdout periods (two rows).
+
+    ``lines`` tells how many lines a row stands for, if not one.
+    """
+    timed = clean.where(F.col("invoice_ts").isNotNull()).select(
+        "invoice_ts", (F.lit(1) if lines is None else lines).alias("lines")
+    )
     bounds = split_bounds(timed, settings=settings)
     counted = (
         timed.crossJoin(F.broadcast(bounds.select("split_ts")))
         .groupBy(period_of().alias("period"))
-        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum("lines").alias("lines"))
     )
     periods = bounds.select(
         F.explode(

@@ -44,12 +44,12 @@ def rollup_orders(clean: DataFrame) -> DataFrame:
     """Revenue of clean timed lines summed per (customer, invoice, timestamp).
 
     Lines with a NULL invoice number form groups of their own here; they only
-    feed the split bounds and are dropped by the order-level operators.
+    feed the split bounds and line counts and are dropped by the order-level operators.
     """
     return (
         clean.where(F.col("invoice_ts").isNotNull())
         .groupBy("customer_id", "invoice_no", "invoice_ts")
-        .agg(F.sum("revenue").alias("order_value"))
+        .agg(F.sum("revenue").alias("order_value"), F.count("*").alias("lines"))
     )
 
 

@@ -43,15 +43,18 @@ class Prepared:
 def prepare_customer_data(
     lines: DataFrame, out_path: str | None = None, settings: ValuationSettings = DEFAULTS
 ) -> Prepared:
-    """Clean, split, summarise and count holdout purchases; write the summary as CSV."""
-    clean = cleaning.clean_transactions(lines, settings)
-    validation = cut_lineage(summary.validation_summary(clean, settings))
+    """Clean, split, summarise and count holdout purchases; write the summary as CSV.
+
+    The lines are read twice, for the orders and for the input profile.
+    """
+    orders = cut_lineage(summary.rollup_orders(cleaning.clean_transactions(lines, settings)))
+    validation = cut_lineage(spread(summary.validation_from_orders(orders, settings)))
     if out_path:
         sinks.write_csv(validation, out_path)
     return Prepared(
         validation=validation,
         dataset_profile=profiles.dataset_profile(lines, settings),
-        split_profile=split.split_profile(clean, settings),
+        split_profile=split.split_profile(orders, settings, F.col("lines")),
         customer_base=profiles.customer_base_profile(validation),
     )
 
@@ -208,23 +211,19 @@ def segment_customers(
     )
 
 
-def build_report_tables(
-    predictions: DataFrame,
-    holdout: DataFrame,
-    metrics: DataFrame,
-    medians: tuple[float | None, float | None] | None = None,
-) -> dict[str, DataFrame]:
+def build_report_tables(predictions: DataFrame, holdout: DataFrame, metrics: DataFrame) -> dict[str, DataFrame]:
     """Every table behind the charts and the dashboard, by name."""
+    ends = reports.chart_ends(predictions, holdout)
     return {
-        "clv_histogram": reports.clv_histogram(predictions, 50),
-        "clv_histogram_dashboard": reports.clv_histogram(predictions, 40),
+        "clv_histogram": reports.clv_histogram(predictions, 50, ends),
+        "clv_histogram_dashboard": reports.clv_histogram(predictions, 40, ends),
         "segment_value_share": segments.segment_value_share(predictions),
-        "model_comparison_points": reports.model_comparison_points(predictions),
+        "model_comparison_points": reports.model_comparison_points(predictions, ends),
         "alive_histogram": reports.alive_histogram(predictions, 40),
         "alive_histogram_by_segment": reports.alive_histogram_by_segment(predictions, 30),
         "validation_points": reports.validation_points(holdout),
-        "purchase_histogram": reports.purchase_histogram(holdout),
-        "segment_matrix_points": reports.segment_matrix_points(predictions, medians),
+        "purchase_histogram": reports.purchase_histogram(holdout, ends),
+        "segment_matrix_points": reports.segment_matrix_points(predictions, (ends.simple[0], ends.model[0])),
         "segment_counts": segments.segment_counts(predictions),
         "top_customers": reports.top_customers(predictions, 20),
         "top_customers_short": reports.top_customers(predictions, 10, short=True),
@@ -258,24 +257,22 @@ def run_clv_analysis(
     holdout = cut_lineage(holdout)
     metrics = scoring.validation_metrics(holdout)
     spark = lines.sparkSession
-
-    def put(name: str, df: DataFrame, csv: bool = False) -> None:
-        path = f"{out}/{name}"
-        (sinks.write_csv if csv else sinks.write_parquet)(df, path)
-        paths[name] = path
-
-    put("predictions", preds, csv=True)
-    put("portfolio_comparison", seg.portfolio)
-    put("segment_summary", seg.segment_summary)
-    put("executive_summary", seg.executive_summary)
-    put("bgnbd_params", bg_fit.to_df(spark))
-    put("gamma_gamma_params", gg_fit.to_df(spark))
-    put("validation_metrics", metrics)
-    put("dataset_profile", prepared.dataset_profile)
-    put("split_profile", prepared.split_profile)
-    put("customer_base_profile", prepared.customer_base)
-    for name, table in build_report_tables(preds, holdout, metrics, seg.medians).items():
-        put(f"reports/{name}", table)
+    paths["predictions"] = f"{out}/predictions"
+    sinks.write_csv(preds, paths["predictions"])
+    tables = {
+        "portfolio_comparison": seg.portfolio,
+        "segment_summary": seg.segment_summary,
+        "executive_summary": seg.executive_summary,
+        "bgnbd_params": bg_fit.to_df(spark),
+        "gamma_gamma_params": gg_fit.to_df(spark),
+        "validation_metrics": metrics,
+        "dataset_profile": prepared.dataset_profile,
+        "split_profile": prepared.split_profile,
+        "customer_base_profile": prepared.customer_base,
+    }
+    for name, table in build_report_tables(preds, holdout, metrics).items():
+        tables[f"reports/{name}"] = table
+    paths |= sinks.write_tables(tables, out)
     readback = sinks.read_csv(spark, paths["predictions"], preds.schema).select(*segments.PREDICTION_COLUMNS)
     return RunOutputs(predictions=readback, paths=paths, notes=notes)
 

@@ -9,9 +9,13 @@ round-trip form, so they read back bit for bit.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+TABLES_AT_ONCE = 8
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _CSV_OPTIONS = {
@@ -47,6 +51,17 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write small tables side by side under ``folder`` and return their paths.
+
+    Each is a chain of short jobs, so writing one after the other leaves most cores idle.
+    """
+    paths = {name: f"{folder}/{name}" for name in tables}
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        list(pool.map(lambda name: write_parquet(tables[name], paths[name]), tables))
+    return paths
+
+
 def write_and_read_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV and return the written rows read back with its schema."""
     write_csv(df, path)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clvkit.functions import bgnbd
+from clvkit.functions import bgnbd, gamma_gamma
 from clvkit.functions import hypergeometric as H
 from clvkit.functions.special import digamma, log_gamma, py_digamma, py_trigamma, trigamma
 from clvkit.operators import fitting
@@ -102,3 +102,8 @@ def test_bgnbd_fit_recovers_parameters_and_is_stationary(spark):
         for d in (1e-3, -1e-3):
             moved = BGNBDParams(**{**p.__dict__, name: getattr(p, name) * (1 + d)})
             assert fitting.bgnbd_objective(df, moved, 0.0) >= base - 1e-12
+
+
+def test_order_value_without_a_population_mean(spark):
+    row = spark.range(1).select(*[gamma_gamma.expected_order_value(x, 10.0, 2.0, 1.0, 5.0) for x in (0.0, 3.0)]).first()
+    assert row[0] is None and row[1] == pytest.approx(2 * 35 / 6)

@@ -18,12 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clvkit.llm.tables import written
+from clvkit.llm.tables import in_order, written
 
 RUN = 3
 #: Leaves up to this many levels below a node share its row; above, each such block has a copy.
 BLOCK_LEVELS = 8
 BLOCK = RUN**BLOCK_LEVELS
+LEVELS_AT_ONCE = 4
 STEP = "tree long, level int, block long, first long, children array<binary>, parent long"
 
 CLIMB = """
@@ -59,13 +60,6 @@ def record_hash(*values: Column) -> Column:
     return F.sha2(F.concat(*fields), 256)
 
 
-def _in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Write rows in order; ``place`` rises with it and ``part`` numbers its ranges."""
-    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = written(placed.withColumn("place", F.monotonically_increasing_id()), "ordered")
-    return placed.withColumn("part", F.shiftright("place", 33))
-
-
 def _numbered(rows: DataFrame, group: str, *order: str) -> tuple[DataFrame, DataFrame]:
     """Number rows from 0 within their group, and groups from 0 in order.
 
@@ -73,9 +67,9 @@ def _numbered(rows: DataFrame, group: str, *order: str) -> tuple[DataFrame, Data
     share of the rows.  Returns the rows with ``tree`` (the group's number), ``leaf_no``
     and ``size`` (rows in the group), and the groups.
     """
-    placed = _in_order(rows, group, *order)
+    placed = in_order(rows, group, *order)
     pieces = placed.groupBy("part", group).agg(F.count("*").alias("n"), F.min("place").alias("start"))
-    groups = _in_order(pieces.groupBy(group).agg(F.sum("n").alias("size")), group)
+    groups = in_order(pieces.groupBy(group).agg(F.sum("n").alias("size")), group)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ranges = groups.groupBy("part").agg(F.count("*").alias("n"), F.min("place").alias("start"))
     shifts = ranges.select("part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("start")).alias("shift"))
@@ -96,24 +90,34 @@ def _levels(nodes: DataFrame, largest: int) -> tuple[list[DataFrame], DataFrame]
     """Hash runs of nodes upwards until every tree has one node.
 
     ``nodes``: tree, at, hash and size, the nodes of that tree on their level.  Returns
-    the runs of each level (tree, run, children, size) and the top nodes.
+    the runs of each level (tree, run, children, size) and the top nodes.  One shuffle
+    brings together what a node has below it for several levels.
     """
-    levels, tops = [], nodes.where("size = 1").select("tree", "hash")
+    levels, tops, span = [], nodes.where("size = 1").select("tree", "hash"), RUN**LEVELS_AT_ONCE
+    hashed = lambda run: F.unhex(F.sha2(F.array_join(F.transform(run, lambda h: F.lower(F.hex(h))), ""), 256))
     while largest > 1:
-        runs = written(
-            nodes.where("size > 1")
-            .groupBy("tree", F.expr(f"at DIV {RUN}").alias("run"))
-            .agg(F.array_sort(F.collect_list(F.struct("at", "hash")))["hash"].alias("children"), F.max("size").alias("size")),
-            "level",
-        )
-        levels.append(runs)
-        text = F.array_join(F.transform("children", lambda h: F.lower(F.hex(h))), "")
-        nodes = runs.select(
-            "tree", F.col("run").alias("at"), F.unhex(F.sha2(text, 256)).alias("hash"),
-            F.expr(f"(size + {RUN - 1}) DIV {RUN}").alias("size"),
+        parts = nodes.where("size > 1").groupBy("tree", F.expr(f"at DIV {span}").alias("part"))
+        below = parts.agg(
+            F.array_sort(F.collect_list(F.struct("at", "hash")))["hash"].alias("nodes0"), F.max("size").alias("size")
         )
+        for i in range(LEVELS_AT_ONCE):
+            starts = F.sequence(F.lit(0), F.expr(f"int((size(nodes{i}) - 1) DIV {RUN})"))
+            runs = F.transform(starts, lambda k: F.slice(f"nodes{i}", k * RUN + 1, RUN))
+            # A tree with one node left has no more runs.
+            below = below.withColumn(f"runs{i}", F.when(F.col("size") > RUN**i, runs))
+            below = below.withColumn(f"nodes{i + 1}", F.coalesce(F.transform(f"runs{i}", hashed), f"nodes{i}"))
+        kept = [f"runs{i}" for i in range(LEVELS_AT_ONCE)]
+        below = written(below.select("tree", "part", "size", F.col(f"nodes{LEVELS_AT_ONCE}")[0].alias("hash"), *kept), "levels")
+        for i in range(LEVELS_AT_ONCE):
+            if largest > RUN**i:
+                size = F.expr(f"(size + {RUN**i - 1}) DIV {RUN**i}").alias("size")
+                runs = below.select("tree", "part", size, F.posexplode(f"runs{i}").alias("place", "children"))
+                run = F.col("part") * RUN ** (LEVELS_AT_ONCE - i - 1) + F.col("place")
+                levels.append(runs.select("tree", run.alias("run"), "children", "size"))
+        size = F.expr(f"(size + {span - 1}) DIV {span}").alias("size")
+        nodes = below.select("tree", F.col("part").alias("at"), "hash", size)
         tops = tops.union(nodes.where("size = 1").select("tree", "hash"))
-        largest = -(-largest // RUN)
+        largest = -(-largest // span)
     return levels, written(tops, "tops")
 
 

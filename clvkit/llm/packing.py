@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,8 @@ BYTE_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 END_OF_TEXT = "<|endoftext|>"
+#: Runs of white space that the rank encoder cannot take; it stops with an error at about a million.
+LONG_SPACE = re.compile(r"\s{100000}")
 
 
 @lru_cache(maxsize=2)
@@ -46,31 +49,44 @@ def _encoding(ranks_path: str):
     )
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, ranks_path: str) -> np.ndarray:
+    """Ids of a text; ``ranks_path`` has the same vocabulary beside it as a tokenizer file (.json)."""
+    if LONG_SPACE.search(text):
+        tokenizer = _tokenizer(os.path.splitext(ranks_path)[0] + ".json")
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    return _encoding(ranks_path).encode_to_numpy(text, allowed_special="all")
+
+
 def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize every text, end it with the separator id and cut it at ``capacity``.
 
     One row per piece: doc_id, start, length, ids_crc32, doc_tokens.  A null or
     empty text is one piece that holds only the separator.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks_path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), SEPARATOR)
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = np.append(token_ids(text, ranks_path), SEPARATOR)
                 raw = memoryview(ids.astype("<u4").tobytes())
                 for start in range(0, len(ids), capacity):
                     piece = raw[4 * start : 4 * (start + capacity)]
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids)))
             columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-            out = pd.DataFrame(rows, columns=columns)
-            yield out.assign(doc_id=out["doc_id"].astype(batch["doc_id"].dtype))
+            yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        cut, f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
-    )
+    # As text, ids of any size survive next to null ones.
+    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    pieces = texts.mapInPandas(cut, "doc_id string, start long, length long, ids_crc32 long, doc_tokens long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def padding(fill: int, capacity: int) -> int:

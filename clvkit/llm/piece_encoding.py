@@ -243,10 +243,10 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
             ]
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        digests, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    # As text, ids of any size survive next to null ones.
+    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    encoded = texts.mapInPandas(digests, "doc_id string, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

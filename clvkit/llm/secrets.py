@@ -122,12 +122,8 @@ def linked_parts(docs: DataFrame, key: list[str], text: str = "text") -> DataFra
     return complete.groupBy(*key).agg(F.collect_list("p").alias("linked"))
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """Add ``secrets`` to every row: spans (start, kind, end) in order, weak ones if linked.
-
-    ``kind`` is an index into ``KINDS``.  Null and empty texts have no spans.  All
-    rows and other columns stay, whatever their names; equal texts have equal spans.
-    """
+def _searched(docs: DataFrame) -> DataFrame:
+    """Each row as ``row``, and its ``secrets`` beside it (see ``find_secrets``)."""
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.coalesce("text", F.lit("")).alias("body"),
@@ -149,18 +145,28 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             "row", F.array_sort(F.concat("strong", F.coalesce("linked", _no_spans()))).alias("secrets")
         )
     )
-    return alone.union(together).select("row.*", "secrets")
+    return alone.union(together)
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """Add ``secrets`` to every row: spans (start, kind, end) in order, weak ones if linked.
+
+    ``kind`` is an index into ``KINDS``.  Null and empty texts have no spans.  All
+    rows and other columns stay; an earlier column ``secrets`` is replaced.  Equal texts
+    have equal spans.
+    """
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "secrets"]
+    return _searched(docs).select(*kept, "secrets")
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Replace every secret in the texts; spans that overlap are replaced as one.
 
-    Service addresses are no secrets and stay.  Rows and columns stay as they are.
+    Service addresses are no secrets and stay.  Rows and all other columns stay as they are.
     """
-    found = find_secrets(docs)
     hidden = F.filter("secrets", lambda s: s["kind"] != KINDS.index("endpoint"))
     start = F.struct(F.array().cast("array<string>").alias("kept"), F.lit(0).cast("long").alias("at"))
-    text = F.col("text")
+    text = F.col("row.text")
 
     def step(state: Column, span: Column) -> Column:
         gap = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
@@ -176,7 +182,10 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
             F.array_join(state["kept"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text))
         ),
     )
-    return found.withColumn("text", F.when(F.size(hidden) > 0, masked).otherwise(text)).drop("secrets")
+    whole = F.when(F.size(hidden) > 0, masked).otherwise(text)
+    return _searched(docs).select(
+        *[whole.alias(c) if c.lower() == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    )
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
@@ -184,7 +193,7 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
     Spans are written ``kind:start:end`` in order of start, joined by commas.
     """
-    found = find_secrets(docs).select("doc_id", "secrets")
+    found = find_secrets(docs.select("doc_id", "text"))
     strong = F.filter("secrets", lambda s: s["kind"] < 3)
     names = F.array(*[F.lit(k) for k in KINDS])
 

@@ -39,3 +39,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, by: str, parts: in
     dealt = rows.withColumn("group_part", F.pmod(F.xxhash64(by), F.lit(parts)))
     places = dealt.select(key, "group_part").distinct().join(groups, key)
     return dealt.join(places, [key, "group_part"]).drop("group_part")
+
+
+def in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Write rows in order; ``place`` rises with it and ``part`` numbers its ranges."""
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = written(placed.withColumn("place", F.monotonically_increasing_id()), "ordered")
+    return placed.withColumn("part", F.shiftright("place", 33))

@@ -10,13 +10,16 @@ from typing import Any
 #: vocabularies reaches across it from the left.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
+LONGEST = 64
+
 
 class WordCache(dict):
     """Maps words to results; ``compute`` gets the unknown words of a text.
 
     Running text repeats most of its words, so a worker computes each frequent
-    word once.  At ``limit`` entries the cache starts afresh, which bounds the
-    worker's memory whatever the corpus holds.
+    word once.  At ``limit`` entries the cache starts afresh, and words of over
+    ``LONGEST`` characters are not kept, which bounds the worker's memory whatever the
+    corpus holds.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Any]], limit: int = 200_000):
@@ -31,6 +34,7 @@ class WordCache(dict):
             if len(self) + len(missing) > self._limit:
                 self.clear()
                 missing = list(set(words))
-            self.update(zip(missing, self._compute(missing)))
-            found = list(map(self.__getitem__, words))
+            new = dict(zip(missing, self._compute(missing)))
+            self.update((w, r) for w, r in new.items() if len(w) <= LONGEST)
+            found = [new[w] if w in new else self[w] for w in words]
         return found

@@ -21,19 +21,24 @@ from clvkit.llm.toxicity import rate_toxicity
 TOXIC = 0.5
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id and text, and the whole row in one column, so that no name of its columns matters."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are less likely toxic than not; null and empty texts too."""
-    rated = rate_toxicity(docs, read_table(spark, folder, "labels"))
-    return rated.where(F.col("toxicity") < TOXIC).select(docs.columns)
+    rated = rate_toxicity(_packed(docs), read_table(spark, folder, "labels"))
+    return rated.where(F.col("toxicity") < TOXIC).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group; of equal rows, one."""
     first = group_near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     first = first.select(F.col("doc_id").alias("first_id")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    kept = _packed(docs).join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     equal = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    return kept.withColumn("copy", F.row_number().over(equal)).where("copy = 1").select(docs.columns)
+    return kept.withColumn("copy", F.row_number().over(equal)).where("copy = 1").select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -152,3 +152,20 @@ def test_pipeline_keeps_clean_documents(spark, odd_dir):
         assert kept.columns == docs.columns
         assert kept.select("doc_id").exceptAll(docs.select("doc_id")).isEmpty()
     assert kept.count() == docs.count()
+
+
+def test_pipeline_returns_columns_of_any_name(spark, data_root):
+    import corpus_pipeline
+
+    names = ["secrets", "toxicity", "copy", "first_id", "row", "digest", "score", "component_id", "a.b"]
+    # Made-up texts and a made-up password.
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(5, text), (3, text), (9, "password = abcdef123"), (9, "password = abcdef123"), (7, None)]
+    schema = "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame([(*r, *[f"{n}-{r[0]}" for n in names]) for r in rows], schema)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, f"{data_root}/sf0.001")
+        assert docs.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+    kept = docs.collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept if r["text"]) == [(3, text), (9, "[SECRET]")]
+    assert all(r[n] == f"{n}-{r['doc_id']}" for r in kept for n in names)

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from clvkit.llm.packing import CAPACITY, fullest_combination, pack_documents, padding, plan_windows
+from clvkit.llm.packing import CAPACITY, fullest_combination, pack_documents, padding, plan_windows, token_ids
 from clvkit.llm.piece_encoding import PieceEncoder, encode_and_decode
 from clvkit.llm.token_counts import count_document_tokens
 
@@ -83,6 +83,22 @@ def test_packing_places_every_token_once(docs):
     assert (ordered["offset"] == ends - ordered["length"]).all() and ends.max() <= CAPACITY
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_very_long_white_space(space):
+    from tokenizers import Tokenizer
+
+    text = "some" + space * 2_000_000 + "words"
+    expected = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert token_ids(text, f"{FOLDER}/byte_bpe_50k.tiktoken").tolist() == expected
+
+
+def test_large_ids_beside_null_ones(spark):
+    ids = [2**60 + 1, None, 2**53 + 1]
+    table = spark.createDataFrame([(i, "text", 0) for i in ids], SCHEMA).coalesce(1)
+    for found in (encode_and_decode(table, f"{FOLDER}/piece_bpe_32k.model"), pack_documents(table, f"{FOLDER}/byte_bpe_50k.tiktoken")):
+        assert {r["doc_id"] for r in found.collect()} == set(ids)
+
+
 def test_combinations_have_the_least_slack():
     rng = random.Random(2)
     for _ in range(200):

@@ -15,7 +15,24 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clvkit.operators import cancellations, cleaning, cohorts, fitting, profiles, reports, scoring, segments, simple, split, summary, tiers, uncertainty
+from clvkit.operators import (
+    cancellations,
+    cleaning,
+    cohorts,
+    fitting,
+    prices,
+    profiles,
+    reports,
+    scoring,
+    segments,
+    simple,
+    spend_limits,
+    split,
+    summary,
+    tiers,
+    uncertainty,
+    waits,
+)
 from clvkit.operators.params import (
     BGNBD_NAMES,
     GAMMA_GAMMA_NAMES,
@@ -80,6 +97,11 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(spark, folder)
 
 
+def price_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchased line beside the price at which its product last sold before."""
+    return prices.price_in_force(_lines(spark, folder))
+
+
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines removed per cleaning rule."""
     return cleaning.cleaning_report(_lines(spark, folder))
@@ -490,6 +512,20 @@ def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
     return seg.predictions
 
 
+def retention_spend_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """What keeping or winning back each customer may cost at most, with the action to take."""
+    bg, gg = _baseline(spark, folder)
+    scored = _scored_baseline(spark, folder)
+    found = segments.with_strategic_segments(pipeline.score_both(scored.select(*summary.SUMMARY_COLUMNS), bg, gg))
+    return spend_limits.retention_spend_limit(scored, found, _actions(spark, folder), bg)
+
+
+def time_to_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """How long customers of each segment take to order again, open waits included."""
+    train = split.time_split(_clean(spark, folder)).where("period = 'train' and invoice_no is not null")
+    return waits.time_to_next_purchase(train, _segmented(spark, folder).predictions)
+
+
 def portfolio_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return _segmented(spark, folder).portfolio
 

@@ -21,8 +21,8 @@ def first_order_times(clean: DataFrame) -> DataFrame:
     )
 
 
-def _purchases(orders: DataFrame) -> DataFrame:
-    """Every time at which a customer ordered, with their orders so far and the next time.
+def purchase_times(orders: DataFrame) -> DataFrame:
+    """Every time at which a customer ordered, with their orders then and so far, and the next time.
 
     Times are numbered within a month, and months within a customer, so that an account
     with very many orders is never gathered.
@@ -48,6 +48,7 @@ def _purchases(orders: DataFrame) -> DataFrame:
     return numbered.join(months, ["customer_id", "month"]).select(
         "customer_id",
         "last_purchase",
+        "orders",
         "joined_ts",
         (F.col("before") + F.col("so_far") - 1).cast("double").alias("x"),
         whole_days(F.col("joined_ts"), F.col("last_purchase")).cast("double").alias("tx"),
@@ -75,7 +76,7 @@ def inactivity_alerts(orders: DataFrame, bg: BGNBDParams, alive: float = ALIVE)
         return bgnbd.prob_alive(x, tx, days, r, alpha, a, b)
 
     found = (
-        _purchases(orders)
+        purchase_times(orders)
         .where("x > 0")
         .withColumn("guess", guess)
         .withColumn("days", F.when(at(F.col("guess")) < alive, F.col("guess")).otherwise(F.col("guess") + 1))

@@ -8,7 +8,7 @@ them by job name.
 
 from __future__ import annotations
 
-from clvkit.operators import cleaning, profiles, scoring, segments, simple, summary
+from clvkit.operators import cleaning, prices, profiles, scoring, segments, simple, summary
 from clvkit.sources import feed
 
 REFERENCE_SQL: dict[str, str] = {
@@ -53,4 +53,5 @@ REFERENCE_SQL: dict[str, str] = {
     "segment_counts": segments.SEGMENT_COUNTS_SQL,
     "segment_matrix_points": segments.SEGMENT_MATRIX_POINTS_SQL,
     "top_customers": segments.TOP_CUSTOMERS_SQL,
+    "price_in_force": prices.PRICE_IN_FORCE_SQL,
 }

@@ -10,6 +10,7 @@ from clvkit.reference_sql import REFERENCE_SQL
 
 KEYS = {
     "clean_transactions": None,
+    "price_in_force": None,
     "cleaning_report": ["reason"],
     "time_split": None,
     "order_rollup": ["customer_id", "invoice_no", "invoice_ts"],

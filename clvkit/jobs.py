@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvkit.operators import (
+    baskets,
+    buyers,
     cancellations,
     cleaning,
     cohorts,
+    demand,
     fitting,
     prices,
     profiles,
@@ -31,6 +34,7 @@ from clvkit.operators import (
     summary,
     tiers,
     uncertainty,
+    value_history,
     waits,
 )
 from clvkit.operators.params import (
@@ -102,6 +106,19 @@ def price_in_force(spark: SparkSession, folder: str) -> DataFrame:
     return prices.price_in_force(_lines(spark, folder))
 
 
+def demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates at which a product's weekly sales move to a new lasting level."""
+    return demand.demand_shifts(_lines(spark, folder))
+
+
+def buyers_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers of every run of months, from daily sketches that are written first."""
+    daily = sinks.write_and_read_parquet(
+        buyers.daily_buyers(_clean(spark, folder)), f"{output_path(spark, 'buyers_in_any_period')}/daily_buyers"
+    )
+    return buyers.buyers_by_months(daily)
+
+
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines removed per cleaning rule."""
     return cleaning.cleaning_report(_lines(spark, folder))
@@ -257,6 +274,17 @@ def discounted_clv(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("customer_id", "bgnbd_clv")
 
 
+def track_portfolio_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Model value of the customer base month by month; each customer's values are written."""
+    bg, gg = _baseline(spark, folder)
+    clean = _clean(spark, folder)
+    scored = scoring.with_model_scores(spread(value_history.monthly_summaries(clean)), bg.cols(), gg.cols())
+    values = sinks.write_and_read_parquet(
+        scored.select("as_of", "customer_id", "bgnbd_clv"), f"{output_path(spark, 'track_portfolio_value')}/customer_values"
+    )
+    return value_history.portfolio_changes(values, value_history.valuation_dates(clean))
+
+
 def value_net_of_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     """Model value as bought, and on the goods that customers kept."""
     orders = cut_lineage(cancellations.net_orders(_lines(spark, folder)))
@@ -526,6 +554,11 @@ def time_to_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
     return waits.time_to_next_purchase(train, _segmented(spark, folder).predictions)
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers of each segment buy together, as rules for offers."""
+    return baskets.products_bought_together(split.train_lines(_clean(spark, folder)), _segmented(spark, folder).predictions)
+
+
 def portfolio_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return _segmented(spark, folder).portfolio
 

@@ -62,6 +62,13 @@ def time_split(clean: DataFrame, settings: ValuationSettings = DEFAULTS) -> Data
     )
 
 
+def train_lines(clean: DataFrame, settings: ValuationSettings = DEFAULTS) -> DataFrame:
+    """Clean lines of the train period with all their columns."""
+    timed = clean.where(F.col("invoice_ts").isNotNull())
+    bounds = split_bounds(timed, settings=settings).select("split_ts")
+    return timed.crossJoin(F.broadcast(bounds)).where("invoice_ts <= split_ts").drop("split_ts")
+
+
 def split_profile(clean: DataFrame, settings: ValuationSettings = DEFAULTS, lines: Column | None = None) -> DataFrame:
     """Bounds and clean-line count of the train and holdout periods (two rows).
 

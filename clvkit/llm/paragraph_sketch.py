@@ -4,7 +4,8 @@ Each paragraph digest is added to three cells of a table, chosen by hash.  A cel
 keeps a count, the combined digests and a combined check value.  Subtracting one
 version's table from the other's leaves only the paragraphs that differ.  A cell
 with a single digest left reveals it; taking it out of its other cells reveals
-more, until the table is empty.  Tables that do not empty are built anew, larger.
+more, until the table is empty.  Every text keeps a small table; only for versions
+that differ too much to empty it are larger ones built.
 
 Cells are rows, so a text of any length is only ever aggregated.
 """
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 from clvkit.llm.tables import written
 
 TABLES = 3
-FINGERPRINT_CELLS = 4
+#: Cells in each table of the sketch that is kept with a text.
+SKETCH_CELLS = 4
+#: Stands for no cell of a table.
+NO_CELL = -1
 #: Shorter runs of sentences are not worth a paragraph of their own.
 PARAGRAPH = r"[^\n]{80,}?(?:[.!?](?=\s|$)|[。！？｡؟।۔])|[^\n]+"
 #: Longer paragraphs are cut at word boundaries, one in so many of which is marked.
@@ -29,6 +33,8 @@ WORD = r"\s*(?:\S{1,32}+(?!\S)|\S)|\s+"
 PIECE = r"[\s\S]{80,400}?\n|[\s\S]{1,400}"
 CHECK = 7919
 PASSES = 12
+#: A small sketch holds few paragraphs, so it empties soon or not at all.
+SKETCH_PASSES = 6
 
 
 def _pieces(paragraph: Column) -> Column:
@@ -70,67 +76,127 @@ def _cell(digest: Column, table: int, cells: Column, seed: int) -> Column:
     return (F.pmod(F.xxhash64(digest, F.lit(TABLES * seed + table)), cells) * TABLES + table).cast("long")
 
 
-def fingerprint(digests: Column) -> Column:
-    """A short sketch as text: the combined digests of each of twelve cells, in hex."""
-    cells = [
-        F.aggregate(
-            F.filter(digests, lambda d: _cell(d, table, F.lit(FINGERPRINT_CELLS), 0) == table + TABLES * i),
-            F.lit(0).cast("long"),
-            lambda mixed, d: mixed.bitwiseXOR(d),
+def sketch(digests: Column) -> Column:
+    """The twelve cells of a small sketch: an array of (n, digest, check).
+
+    Two of them subtract cell by cell, whatever the sizes of their texts.
+    """
+    entry = F.transform(
+        digests,
+        lambda d: F.struct(
+            d.alias("digest"),
+            F.xxhash64(d, F.lit(CHECK)).alias("check"),
+            F.array(*[_cell(d, t, F.lit(SKETCH_CELLS), 0) for t in range(TABLES)]).alias("cells"),
+        ),
+    )
+    zero = F.lit(0).cast("long")
+
+    def combined(entries: Column, cell: int) -> Column:
+        return F.aggregate(
+            entries,
+            F.struct(F.lit(0).alias("n"), zero.alias("digest"), zero.alias("check")),
+            lambda c, e: F.when(
+                e["cells"][cell % TABLES] == cell,
+                F.struct(
+                    (c["n"] + 1).alias("n"),
+                    c["digest"].bitwiseXOR(e["digest"]).alias("digest"),
+                    c["check"].bitwiseXOR(e["check"]).alias("check"),
+                ),
+            ).otherwise(c),
         )
-        for table in range(TABLES)
-        for i in range(FINGERPRINT_CELLS)
-    ]
-    return F.concat_ws("-", F.size(digests), *[F.lower(F.hex(c)) for c in cells])
 
+    # The array around the entries makes Spark hash each digest once, not for every cell.
+    return F.transform(F.array(entry), lambda e: F.array(*[combined(e, i) for i in range(TABLES * SKETCH_CELLS)]))[0]
 
-def _peeled(pairs: DataFrame, seed: int, growth: int) -> DataFrame:
-    """One try: per pair the digests found on either side, and whether cells were left."""
-    cells = F.greatest(
-        F.lit(4), F.ceil((F.size("old") + F.size("new")) * F.lit(2 / 3))
-    ).cast("long") * growth
-    signed = F.concat(
-        F.array(F.struct(F.lit(0).cast("long").alias("digest"), F.lit(0).alias("sign"))),
-        F.transform("old", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("sign"))),
-        F.transform("new", lambda d: F.struct(d.alias("digest"), F.lit(-1).alias("sign"))),
+
+def fingerprint(cells: Column) -> Column:
+    """A sketch as text: count, combined digests and combined check of each cell, in hex."""
+    return F.array_join(
+        F.transform(
+            cells, lambda c: F.concat_ws(":", c["n"], F.lower(F.hex(c["digest"])), F.lower(F.hex(c["check"])))
+        ),
+        "-",
     )
-    no_cell = F.lit(-1).cast("long")  # one row for each pair, even if nothing differs
-    entries = pairs.repartition("pair").select("pair", cells.alias("cells"), F.explode(signed).alias("e"))
-    table = entries.select(
-        "pair",
-        "cells",
-        F.explode(
-            F.when(F.col("e.sign") == 0, F.array(no_cell)).otherwise(
-                F.array(*[_cell(F.col("e.digest"), t, F.col("cells"), seed) for t in range(TABLES)])
-            )
-        ).alias("cell"),
-        F.col("e.digest").alias("digest"),
-        F.col("e.sign").alias("n"),
-        F.when(F.col("e.sign") == 0, F.lit(0)).otherwise(F.xxhash64("e.digest", F.lit(CHECK))).alias("check"),
-        F.lit(False).alias("found"),
+
+
+def _row(cell: Column, n: Column, digest: Column, check: Column) -> Column:
+    return F.struct(cell.cast("long").alias("cell"), n.alias("n"), digest.alias("digest"), check.alias("check"))
+
+
+def _no_cell() -> Column:
+    """One row for each pair, even if nothing differs."""
+    zero = F.lit(0).cast("long")
+    return F.array(_row(F.lit(NO_CELL), F.lit(0), zero, zero))
+
+
+def _subtracted(pairs: DataFrame) -> DataFrame:
+    """The difference of the two sketches of each pair, one row for each cell that is not empty."""
+    cells = F.zip_with(
+        "old_sketch",
+        "new_sketch",
+        lambda old, new: F.struct(
+            (old["n"] - new["n"]).alias("n"),
+            old["digest"].bitwiseXOR(new["digest"]).alias("digest"),
+            old["check"].bitwiseXOR(new["check"]).alias("check"),
+        ),
+    )
+    rows = F.filter(
+        F.transform(cells, lambda c, i: _row(i, c["n"], c["digest"], c["check"])),
+        lambda r: (r["n"] != 0) | (r["digest"] != 0) | (r["check"] != 0),
+    )
+    return (
+        pairs.repartition("pair")
+        .select("pair", F.lit(SKETCH_CELLS).cast("long").alias("cells"), F.explode(F.concat(_no_cell(), rows)).alias("r"))
+        .select("pair", "cells", "r.*", F.lit(False).alias("found"))
     )
 
-    def summed(rows: DataFrame) -> DataFrame:
-        left = (F.col("n") != 0) | (F.col("digest") != 0) | (F.col("check") != 0)
-        return (
-            rows.groupBy("pair", "cells", "cell")
-            .agg(
-                F.sum("n").cast("int").alias("n"),
-                F.bit_xor("digest").alias("digest"),
-                F.bit_xor("check").alias("check"),
-                F.max("found").alias("found"),
+
+def _larger(pairs: DataFrame, seed: int, growth: int) -> DataFrame:
+    """The difference of two larger sketches, with room for all paragraphs of both texts."""
+    size = F.greatest(F.lit(4), F.ceil((F.size("old") + F.size("new")) * F.lit(2 / 3))).cast("long") * growth
+
+    def rows(digests: str, sign: int) -> Column:
+        return F.flatten(
+            F.transform(
+                digests,
+                lambda d: F.array(*[
+                    _row(_cell(d, t, F.col("cells"), seed), F.lit(sign), d, F.xxhash64(d, F.lit(CHECK)))
+                    for t in range(TABLES)
+                ]),
             )
-            .where(left | (F.col("cell") == no_cell))
         )
 
-    table = summed(table)
-    for turn in range(PASSES):
+    entries = (
+        pairs.repartition("pair")
+        .withColumn("cells", size)
+        .select("pair", "cells", F.explode(F.concat(_no_cell(), rows("old", 1), rows("new", -1))).alias("r"))
+    )
+    return _summed(entries.select("pair", "cells", "r.*", F.lit(False).alias("found")))
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    left = (F.col("n") != 0) | (F.col("digest") != 0) | (F.col("check") != 0)
+    return (
+        rows.groupBy("pair", "cells", "cell")
+        .agg(
+            F.sum("n").cast("int").alias("n"),
+            F.bit_xor("digest").alias("digest"),
+            F.bit_xor("check").alias("check"),
+            F.max("found").alias("found"),
+        )
+        .where(left | (F.col("cell") == NO_CELL))
+    )
+
+
+def _peeled(table: DataFrame, seed: int, passes: int) -> DataFrame:
+    """One try: per pair the digests found on either side, and whether cells were left."""
+    for turn in range(passes):
         # One table at a time: a digest has one cell there, so it is taken out once.
         own = turn % TABLES
         single = (
             ~F.col("found")
             & (F.pmod("cell", F.lit(TABLES)) == own)
-            & (F.col("cell") != no_cell)
+            & (F.col("cell") != NO_CELL)
             & (F.abs("n") == 1)
             & (F.xxhash64("digest", F.lit(CHECK)) == F.col("check"))
         )
@@ -146,7 +212,7 @@ def _peeled(pairs: DataFrame, seed: int, growth: int) -> DataFrame:
         rows = F.when(single, F.array(row(F.col("cell"), F.col("n"), F.lit(True)), *others)).otherwise(
             F.array(row(F.col("cell"), F.col("n"), F.col("found")))
         )
-        table = summed(
+        table = _summed(
             table.select("pair", "cells", "digest", "check", F.explode(rows).alias("r")).select(
                 "pair", "cells", "digest", "check", "r.cell", "r.n", "r.found"
             )
@@ -154,27 +220,30 @@ def _peeled(pairs: DataFrame, seed: int, growth: int) -> DataFrame:
     return table.groupBy("pair").agg(
         F.count(F.when(F.col("found") & (F.col("n") == 1), 1)).alias("removed"),
         F.count(F.when(F.col("found") & (F.col("n") == -1), 1)).alias("added"),
-        F.count(F.when(~F.col("found") & (F.col("cell") != no_cell), 1)).alias("unsolved"),
+        F.count(F.when(~F.col("found") & (F.col("cell") != NO_CELL), 1)).alias("unsolved"),
     )
 
 
 def paragraph_differences(pairs: DataFrame) -> DataFrame:
     """Paragraphs in only one of two versions: pair, removed, added.
 
-    ``pairs`` has a unique ``pair`` id and the digests ``old`` and ``new``.  Tables
-    that do not come out empty are tried again at twice the size with other cells,
-    until all do.  No pairs give no rows.
+    ``pairs`` has a unique ``pair`` id, the digests ``old`` and ``new``, and their sketches
+    ``old_sketch`` and ``new_sketch``.  These are subtracted first, which is enough for
+    versions that differ in a few paragraphs.  Pairs that do not come out empty are tried
+    again with larger sketches, twice as large each time, until all do.  No pairs give no
+    rows.
     """
-    left, solved, seed, growth = pairs, None, 1, 1
+    left, solved, seed = pairs, None, 0
     while True:
-        tried = written(_peeled(left, seed, growth), "sketches")
+        table = _larger(left, seed, 2 ** (seed - 1)) if seed else _subtracted(left)
+        tried = written(_peeled(table, seed, PASSES if seed else SKETCH_PASSES), "sketches")
         done = tried.where("unsolved = 0").drop("unsolved")
         solved = done if solved is None else solved.union(done)
         failed = tried.where("unsolved > 0").select("pair")
         if failed.isEmpty():
             return solved
-        left = written(left.join(failed, "pair", "left_semi"), "unsolved")
-        seed, growth = seed + 1, growth * 2
+        left = written(left.select("pair", "old", "new").join(failed, "pair", "left_semi"), "unsolved")
+        seed += 1
 
 
 def likeness(old: Column, new: Column, removed: Column, added: Column) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 
 from clvkit.llm import simhash
 from clvkit.llm.neighbours import nearest_neighbours
-from clvkit.llm.paragraph_sketch import likeness, paragraph_differences, paragraph_digests
+from clvkit.llm.paragraph_sketch import fingerprint, likeness, paragraph_differences, paragraph_digests, sketch
 
 
 def _groups(values, distance):
@@ -87,6 +87,7 @@ def test_sketches_recover_differences(spark):
     rows = [(i, "\n".join(a), "\n".join(b)) for i, (a, b) in enumerate(cases)] + [(9, None, "x\nx")]
     pairs = spark.createDataFrame(rows, "pair long, a string, b string").selectExpr("pair", "a", "b")
     pairs = pairs.select("pair", paragraph_digests(pairs.a).alias("old"), paragraph_digests(pairs.b).alias("new"))
+    pairs = pairs.select("*", sketch(pairs.old).alias("old_sketch"), sketch(pairs.new).alias("new_sketch"))
     found = {r["pair"]: (r["removed"], r["added"]) for r in paragraph_differences(pairs).collect()}
     assert found == {0: (0, 0), 1: (10, 10), 2: (1500, 0), 3: (0, 3), 4: (0, 0), 9: (0, 1)}
     joined = pairs.join(paragraph_differences(pairs), "pair")
@@ -94,6 +95,34 @@ def test_sketches_recover_differences(spark):
     assert shares[0] == shares[4] == 1 and shares[1] == 0.8 and shares[3] == 0
 
 
+def test_fingerprints_subtract_to_the_differences(spark):
+    """Two fingerprints, read back from text, leave only the paragraphs that differ."""
+    # Lines made up for the test.
+    lines = [f"made-up line {i}" for i in range(400)]
+    rows = spark.createDataFrame([("\n".join(lines[:-2]),), ("\n".join(lines[1:]),)], "text string")
+    rows = rows.select(paragraph_digests(rows.text).alias("digests"))
+    (old, mine), (new, other) = rows.select("digests", fingerprint(sketch(rows.digests))).collect()
+
+    def cells(text):
+        return [(int(n), int(digest, 16), int(check, 16)) for n, digest, check in (c.split(":") for c in text.split("-"))]
+
+    assert all(sum(n for n, _, _ in cells(mine)[t::3]) == len(old) for t in range(3))
+    left = [[a[0] - b[0], a[1] ^ b[1], a[2] ^ b[2]] for a, b in zip(cells(mine), cells(other))]
+    unsigned = {d % 2**64: 1 if d in old else -1 for d in set(old) ^ set(new)}
+    assert len(unsigned) == 3
+    for table in range(3):
+        own = left[table::3]
+        assert sum(n for n, _, _ in own) == sum(unsigned.values())
+        mixed = 0
+        for _, digest, _ in own:
+            mixed ^= digest
+        expected = 0
+        for digest in unsigned:
+            expected ^= digest
+        assert mixed == expected
+    assert any(abs(n) == 1 and unsigned.get(digest) == n for n, digest, _ in left)
+
+
 def test_texts_in_one_line_keep_paragraphs_through_edits(spark):
     rng = random.Random(6)
     # Texts made up for the test, none with a space after a mark that ends a sentence.

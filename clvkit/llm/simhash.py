@@ -4,10 +4,11 @@ Two fingerprints that differ in few bits have a common variant: flip half of the
 differing bits in one and the other half in the other.  Every fingerprint sends
 all variants within half the radius to a shuffle, where neighbours meet.
 
-The ball around 64 bits is large (2,081 variants for four bits), so the bits are
-first divided into three blocks: of four differing bits, at most two lie in some
-pair of blocks.  Around each pair of blocks a ball of radius one is enough, which
-makes 131 variants in all and loses no neighbours.
+That ball is large (2,081 variants for four bits), and most fingerprints have no
+neighbour.  These are left out first: the bits are divided into three blocks, and
+of four differing bits at most two lie in some pair of blocks.  So a fingerprint
+that meets no other in the small balls (radius one) around its pairs of blocks has
+no neighbour at all.
 """
 
 from __future__ import annotations
@@ -22,14 +23,13 @@ from pyspark.sql import functions as F
 
 from clvkit.llm.components import connected_components
 from clvkit.llm.tables import read_table, written
+from clvkit.session import spread
 
 BITS = 64
 SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 BLOCKS = 3
-#: Above this many fingerprints at one variant, they meet by whole-fingerprint variants.
-DENSE = 1000
 LANES = np.uint64(0x0101010101010101)
 
 
@@ -73,80 +73,65 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def _block_balls(blocks: int, radius: int) -> Column:
-    """(family, kept bits, flipped bit) of each variant; family: which block is left out."""
-    if radius != 1:
-        raise ValueError("blocks are set up for balls of radius one")
-    cuts = [round(BITS * i / blocks) for i in range(blocks + 1)]
-    rows = []
-    for family, (low, high) in enumerate(zip(cuts, cuts[1:])):
-        kept = [b for b in range(BITS) if not low <= b < high]
-        mask = _signed(sum(1 << b for b in kept))
-        rows += [(family, -1, mask, 0)] + [(family, b, mask, _signed(1 << b)) for b in kept]
+def _block_balls() -> Column:
+    """(mask, flip) of each variant around a pair of blocks: its bits, and at most one to flip."""
+    cuts = [round(BITS * i / BLOCKS) for i in range(BLOCKS + 1)]
+    balls = []
+    for low, high in zip(cuts, cuts[1:]):
+        kept = [1 << b for b in range(BITS) if not low <= b < high]
+        balls += [(sum(kept), flip) for flip in [0, *kept]]
     return F.array(
         *[
             F.struct(
-                F.lit(family).alias("family"),
-                F.lit(bit).alias("bit"),
-                F.lit(mask).cast("long").alias("mask"),
-                F.lit(flip).cast("long").alias("flip"),
+                F.lit(_signed(mask)).cast("long").alias("mask"),
+                F.lit(_signed(flip)).cast("long").alias("flip"),
             )
-            for family, bit, mask, flip in rows
+            for mask, flip in balls
         ]
     )
 
 
-def _pairs_by_blocks(fingerprints: DataFrame, distance: int, blocks: int, dense: int):
-    """Links found through pairs of blocks, and the fingerprints of crowded variants."""
-    balls = fingerprints.select("fp", F.explode(_block_balls(blocks, 1)).alias("v")).select(
-        "fp",
-        F.col("fp").bitwiseAND(F.col("v.mask")).bitwiseXOR(F.col("v.flip")).alias("variant"),
-        "v.family",
-        "v.bit",
-    )
-    meeting = balls.withColumn("n", F.count("*").over(Window.partitionBy("variant"))).where("n > 1")
-    meeting = written(meeting, "variants")
-    crowded = meeting.where(F.col("n") > dense).select("fp").distinct()
-    left, right = meeting.where(F.col("n") <= dense).alias("l"), meeting.alias("r")
-    # Each pair counts once per family: the smaller fingerprint flips the lower bit.
-    pairs = left.join(
-        right,
-        (F.col("l.variant") == F.col("r.variant"))
-        & (F.col("l.family") == F.col("r.family"))
-        & (F.col("l.fp") < F.col("r.fp"))
-        & ((F.col("l.bit") < F.col("r.bit")) | ((F.col("l.bit") == -1) & (F.col("r.bit") == -1)))
-        & (F.bit_count(F.col("l.fp").bitwiseXOR(F.col("r.fp"))) <= distance),
-    )
-    return pairs.select(F.col("l.fp").alias("a"), F.col("r.fp").alias("b")), crowded
+def _with_company(fingerprints: DataFrame) -> DataFrame:
+    """Fingerprints that meet another one around some pair of blocks.
 
+    All that have a neighbour within ``MAX_DISTANCE`` bits are among them, and a few
+    more, since variants of different blocks may be equal.
+    """
+    balls = spread(fingerprints).select("fp", F.explode(_block_balls()).alias("v"))
+    balls = balls.select(
+        "fp", F.col("fp").bitwiseAND(F.col("v.mask")).bitwiseXOR(F.col("v.flip")).alias("variant")
+    )
+    others = F.count("*").over(Window.partitionBy("variant"))
+    return balls.withColumn("n", others).where("n > 1").select("fp").distinct()
 
-def stars_by_whole_balls(fingerprints: DataFrame, distance: int) -> DataFrame:
-    """Links from all variants of the whole fingerprint within half the distance.
 
-    Fingerprints that share such a variant are all within ``distance`` of each
-    other, so linking each to the smallest loses nothing and lists no pairs.
-    """
-    flips = [0]
-    for _ in range(distance // 2):
-        flips = sorted({f ^ (1 << b) for f in flips for b in range(BITS)} | set(flips))
-    smaller = flips
-    if distance % 2:  # one side flips one bit more: let only larger balls meet smaller ones
-        raise ValueError("an even distance is needed")
-    variants = fingerprints.select(
-        "fp", F.explode(F.array(*[F.lit(_signed(f)).cast("long") for f in smaller])).alias("flip")
-    ).select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("variant"))
-    lowest = variants.groupBy("variant").agg(F.min("fp").alias("a"), F.count("*").alias("n"))
-    return variants.join(lowest.where("n > 1"), "variant").where("fp <> a").select(
-        "a", F.col("fp").alias("b")
-    ).distinct()
+def _ball(radius: int) -> Column:
+    """All ways to flip at most ``radius`` bits."""
+    flips = {0}
+    for _ in range(radius):
+        flips |= {f | (1 << b) for f in flips for b in range(BITS)}
+    return F.array(*[F.lit(_signed(f)).cast("long") for f in sorted(flips)])
 
 
 def near_fingerprints(fingerprints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links (a, b) that connect all distinct fingerprints at most ``distance`` bits apart."""
-    pairs, crowded = _pairs_by_blocks(fingerprints, distance, BLOCKS, DENSE)
-    if crowded.isEmpty():
-        return pairs
-    return pairs.union(stars_by_whole_balls(crowded, distance))
+    """Links (a, b) that connect all distinct fingerprints at most ``distance`` bits apart.
+
+    Of the fingerprints that share a variant, each is linked to the smallest one that
+    is within half the distance of it.  That loses no connection and lists no pairs;
+    a variant is shared by no more fingerprints than its ball holds.
+    """
+    if not 0 <= distance <= MAX_DISTANCE:
+        raise ValueError(f"the blocks find neighbours of at most {MAX_DISTANCE} bits")
+    near = distance // 2
+    close = written(_with_company(fingerprints), "close-fingerprints")
+    variants = (
+        spread(close)
+        .select("fp", F.explode(_ball(distance - near)).alias("flip"))
+        .select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("variant"))
+    )
+    inner = F.when(F.bit_count(F.col("fp").bitwiseXOR(F.col("variant"))) <= near, F.col("fp"))
+    smallest = F.min(inner).over(Window.partitionBy("variant"))
+    return variants.select(smallest.alias("a"), F.col("fp").alias("b")).where("a <> b").distinct()
 
 
 def group_near_duplicates(

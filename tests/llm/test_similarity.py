@@ -1,8 +1,10 @@
 """Near-duplicates, neighbours and paragraph sketches against brute force."""
 
 import random
+import re
 
 import numpy as np
+import xxhash
 
 from clvkit.llm import simhash
 from clvkit.llm.neighbours import nearest_neighbours
@@ -20,7 +22,7 @@ def _groups(values, distance):
     return group
 
 
-def test_links_join_all_close_fingerprints(spark, monkeypatch):
+def test_links_join_all_close_fingerprints(spark):
     rng = random.Random(3)
     values = []
     for _ in range(60):
@@ -29,12 +31,13 @@ def test_links_join_all_close_fingerprints(spark, monkeypatch):
             values.append(value)
             for bit in rng.sample(range(64), rng.randrange(1, 6)):
                 value ^= 1 << bit
+    # A crowd: all share most of their bits.
+    values += [values[0] ^ (1 << a) ^ (1 << b) for a in range(0, 64, 3) for b in range(a)]
     signed = [(simhash._signed(v),) for v in dict.fromkeys(values)]
-    expected = len(set(_groups([v[0] & (2**64 - 1) for v in signed], 4)))
     fingerprints = spark.createDataFrame(signed, "fp long")
-    for dense in (1000, 2):  # the second sends crowded variants through whole balls
-        monkeypatch.setattr(simhash, "DENSE", dense)
-        links = simhash.near_fingerprints(fingerprints).collect()
+    for distance in (4, 3, 0):
+        expected = len(set(_groups([v[0] & (2**64 - 1) for v in signed], distance)))
+        links = simhash.near_fingerprints(fingerprints, distance).collect()
         label = {v[0]: v[0] for v in signed}
 
         def root(v):
@@ -43,11 +46,28 @@ def test_links_join_all_close_fingerprints(spark, monkeypatch):
             return v
 
         for a, b in links:
-            assert ((a ^ b) & (2**64 - 1)).bit_count() <= 4
+            assert ((a ^ b) & (2**64 - 1)).bit_count() <= distance
             label[root(a)] = root(b)
         assert len({root(v[0]) for v in signed}) == expected
 
 
+def test_fingerprints_equal_a_bit_by_bit_count(spark):
+    rng = random.Random(4)
+    # Texts made up for the test, with white space and letters beyond ASCII.
+    spaces = [" ", "\t", "\n", "\x0b", "\x0c", "\r\n", "  "]
+    words = ["Ab", "É", "ß", "\u00a0x", "\x1c", "語", "😀", "a", "Z"]
+    texts = ["".join(rng.choice(words) + rng.choice(spaces) for _ in range(n)) for n in (1, 3, 4, 5, 40, 3000)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, " \n", ""])], "doc_id long, text string")
+    lower = {c: c + 32 for c in range(65, 91)}
+    for row in docs.select("text", simhash.fingerprint(docs.text)).collect():
+        found = re.findall("[^\x20\x09-\x0d]+", row[0].translate(lower))
+        size = min(4, len(found))
+        shingles = [" ".join(found[i : i + size]) for i in range(len(found) - size + 1)] if found else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = [sum(h >> b & 1 for h in hashes) * 2 > len(hashes) for b in range(64)]
+        assert row[1] & (2**64 - 1) == sum(1 << b for b in range(64) if bits[b])
+
+
 def test_near_duplicate_groups_of_odd_rows(spark):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(7, text), (3, text.upper()), (9, text + " end"), (5, None), (4, " \n"), (8, "other"), (8, "other"), (None, text)]

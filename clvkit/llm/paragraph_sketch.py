@@ -145,8 +145,9 @@ def _subtracted(pairs: DataFrame) -> DataFrame:
         lambda r: (r["n"] != 0) | (r["digest"] != 0) | (r["check"] != 0),
     )
     return (
-        pairs.repartition("pair")
-        .select("pair", F.lit(SKETCH_CELLS).cast("long").alias("cells"), F.explode(F.concat(_no_cell(), rows)).alias("r"))
+        pairs.select("pair", rows.alias("rows"))
+        .repartition("pair")
+        .select("pair", F.lit(SKETCH_CELLS).cast("long").alias("cells"), F.explode(F.concat(_no_cell(), "rows")).alias("r"))
         .select("pair", "cells", "r.*", F.lit(False).alias("found"))
     )
 

@@ -231,8 +231,8 @@ def paragraph_differences(pairs: DataFrame) -> DataFrame:
     ``pairs`` has a unique ``pair`` id, the digests ``old`` and ``new``, and their sketches
     ``old_sketch`` and ``new_sketch``.  These are subtracted first, which is enough for
     versions that differ in a few paragraphs.  Pairs that do not come out empty are tried
-    again with larger sketches, twice as large each time, until all do.  No pairs give no
-    rows.
+    again with larger sketches, twice as large each time, until all do.  Every try reads
+    ``pairs`` anew, so they should come from a written table.  No pairs give no rows.
     """
     left, solved, seed = pairs, None, 0
     while True:
@@ -243,7 +243,7 @@ def paragraph_differences(pairs: DataFrame) -> DataFrame:
         failed = tried.where("unsolved > 0").select("pair")
         if failed.isEmpty():
             return solved
-        left = written(left.select("pair", "old", "new").join(failed, "pair", "left_semi"), "unsolved")
+        left = pairs.select("pair", "old", "new").join(failed, "pair", "left_semi")
         seed += 1
 
 

@@ -15,6 +15,7 @@ import struct
 import uuid
 import zipfile
 from collections.abc import Iterator
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -68,7 +69,7 @@ def page_record(page_id, url: str, payload: bytes, refers_to) -> bytes:
     return _record(headers, http.encode())
 
 
-def _write_package(folder: str, records: Iterator[bytes]) -> tuple[str, int]:
+def _write_package(folder: str, records: Iterator[bytes], package_bytes: int) -> tuple[str, int]:
     """Fill one package up to its size bound; returns its path and number of records."""
     path = f"{folder}/{uuid.uuid4().hex}.zip"
     store, inner = _open(path)
@@ -80,18 +81,21 @@ def _write_package(folder: str, records: Iterator[bytes]) -> tuple[str, int]:
                 archive.write(record)
                 index.append(json.dumps({"offset": at, "length": len(record)}))
                 at += len(record)
-                if at >= PACKAGE_BYTES:
+                if at >= package_bytes:
                     break
         package.writestr(zipfile.ZipInfo(INDEX), "\n".join(index))
     return path, len(index)
 
 
-def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
+def write_archives(
+    pages: DataFrame, folder: str, min_bytes: int = 0, package_bytes: int = PACKAGE_BYTES
+) -> DataFrame:
     """Write every page as a WARC record; returns the packages: path, n_records.
 
     Of pages with equal payloads of at least ``min_bytes``, the one with the largest
     page_id is a response and the others are revisits of it; rows that repeat its id
     are responses too.  Null payloads count as empty, null addresses as blank.
+    A package is closed once its archive has ``package_bytes``; the next record opens another.
     Packages of a task that was run twice are left out of the returned table.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
@@ -115,7 +119,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
             ).itertuples(index=False)
         )
         for first in records:
-            path, count = _write_package(folder, _with_first(first, records))
+            # A generator in place of chain would close the records with the first full package.
+            path, count = _write_package(folder, chain([first], records), package_bytes)
             yield pd.DataFrame({"path": [path], "n_records": [count]})
 
     return written(joined.mapInPandas(write, "path string, n_records long"), "packages")
@@ -125,11 +130,6 @@ def _number(value) -> int | None:
     return None if pd.isna(value) else int(value)
 
 
-def _with_first(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 # ---------------------------------------------------------------- reading
 
 

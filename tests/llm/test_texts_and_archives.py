@@ -77,6 +77,14 @@ def test_archives_round_trip(spark):
     assert web_archive.write_archives(pages.limit(0), "unused").isEmpty()
 
 
+def test_full_packages_are_followed_by_others(spark):
+    pages = spark.range(40).selectExpr("id AS page_id", "'u' AS url", "concat('<p>', id) AS html")
+    folder = web_archive.shared_path(spark, "archives")
+    packages = web_archive.write_archives(pages, folder, package_bytes=600).cache()
+    assert packages.count() > 8 and packages.agg(F.sum("n_records")).first()[0] == 40
+    assert {r["page_id"] for r in web_archive.read_archives(packages).collect()} == set(range(40))
+
+
 def test_directories_of_other_writers():
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w") as package:

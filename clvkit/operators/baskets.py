@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clvkit.session import cut_lineage
+from clvkit.session import checkpoint_dir, cut_lineage
 
 #: A set is frequent in a segment if this share of its baskets, and this many, hold all of it.
 BASKETS_PER_FREQUENT_SET = 100
@@ -33,22 +33,94 @@ def segment_baskets(lines: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """Write ``table`` to the shared folder, so that Spark knows its size when it joins it."""
+    path = f"{checkpoint_dir(table.sparkSession).rstrip('/')}/frequent-sets-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def frequent_sets(baskets: DataFrame, needed: int) -> list[DataFrame]:
+    """All sets of products that ``needed`` or more baskets hold whole, one table for each size.
+
+    The tables have the ascending ``products`` of each set and its number of ``baskets``.
+    Sets grow by one product at a time, and only frequent ones grow further.  The baskets
+    are counted where they lie: only counts are shuffled, never baskets.
+    """
+    single = (
+        baskets.select(F.explode("products").alias("product"))
+        .groupBy("product")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+        .where(F.col("baskets") >= needed)
+    )
+    found = [_written(single.select(F.array("product").alias("products"), "baskets"))]
+    frequent = found[0].agg(F.flatten(F.collect_list("products")).alias("frequent"))
+    # Equal baskets are counted together once the rare products have left them.
+    kept = (
+        baskets.crossJoin(F.broadcast(frequent))
+        .select(F.array_sort(F.array_intersect("products", "frequent")).alias("products"))
+        .where(F.size("products") > 1)
+        .groupBy("products")
+        .agg(F.count(F.lit(1)).alias("times"))
+    )
+    # Each row is a frequent set within a basket, with the later products that may join it.
+    grown = _written(kept).select("times", F.array().cast("array<string>").alias("held"), F.col("products").alias("later"))
+    grown = _with_next_product(grown)
+    while True:
+        counts = (
+            grown.select("held", F.explode("later").alias("product"), "times")
+            .groupBy("held", "product")
+            .agg(F.sum("times").alias("baskets"))
+            .where(F.col("baskets") >= needed)
+        )
+        larger = _written(counts)
+        if larger.isEmpty():
+            return found
+        found.append(larger.select(F.concat("held", F.array("product")).alias("products"), "baskets"))
+        joining = larger.groupBy("held").agg(F.collect_list("product").alias("joining"))
+        possible = grown.join(joining, "held").withColumn("later", F.array_intersect("later", "joining"))
+        grown = _written(_with_next_product(possible))
+
+
+def _with_next_product(grown: DataFrame) -> DataFrame:
+    """Each held set with each later product added; the products after that one stay later."""
+    return (
+        grown.select("times", "held", "later", F.posexplode("later").alias("place", "product"))
+        .where(F.col("place") < F.size("later") - 1)
+        .select(
+            "times",
+            F.concat("held", F.array("product")).alias("held"),
+            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+        )
+    )
+
+
 def offer_rules(baskets: DataFrame, n_baskets: int) -> DataFrame:
     """Rules of one segment: each frequent set once for each of its products as consequent.
 
-    ``baskets`` has one array ``products`` per basket.  The frequent sets come from a
-    prefix-tree search that Spark spreads over groups of products.
+    ``baskets`` has one array of distinct ``products`` per basket.
     """
     needed = max(LEAST_BASKETS, -(-n_baskets // BASKETS_PER_FREQUENT_SET))
-    # Half a basket less, so that rounding never moves the limit to the next whole number.
-    model = FPGrowth(itemsCol="products", minSupport=min(1.0, (needed - 0.5) / n_baskets), minConfidence=0.0).fit(baskets)
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        F.round(F.col("support") * n_baskets).cast("bigint").alias("baskets"),
-        "support",
-        "confidence",
-        "lift",
+    sets = reduce(DataFrame.unionByName, frequent_sets(baskets, needed))
+    rules = sets.where(F.size("products") > 1).select("products", "baskets", F.explode("products").alias("consequent"))
+    # Every part of a frequent set is frequent too, so both joins find their row.
+    antecedents = sets.select(F.col("products").alias("antecedent"), F.col("baskets").alias("with_antecedent"))
+    consequents = sets.where(F.size("products") == 1).select(
+        F.col("products")[0].alias("consequent"), F.col("baskets").alias("with_consequent")
+    )
+    confidence = F.col("baskets") / F.col("with_antecedent")
+    return (
+        rules.withColumn("antecedent", F.array_remove("products", F.col("consequent")))
+        .join(antecedents, "antecedent")
+        .join(consequents, "consequent")
+        .select(
+            "antecedent",
+            "consequent",
+            "baskets",
+            (F.col("baskets") / n_baskets).alias("support"),
+            confidence.alias("confidence"),
+            (confidence / (F.col("with_consequent") / n_baskets)).alias("lift"),
+        )
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clvkit import jobs
 from clvkit.functions.levels import level_starts
 from clvkit.operators import buyers, demand, scoring, summary
-from clvkit.operators.baskets import offer_rules, products_bought_together
+from clvkit.operators.baskets import frequent_sets, offer_rules, products_bought_together
 
 LINE = "customer_id STRING, invoice_no STRING, invoice_ts TIMESTAMP_NTZ, quantity BIGINT, unit_price DOUBLE, stock_code STRING"
 
@@ -43,6 +43,17 @@ def test_rules_equal_counts_of_all_subsets(spark, copies, needed):
         assert tuple(r[2:]) == pytest.approx(expected[tuple(r["antecedent"]), r["consequent"]], rel=1e-12)
 
 
+def test_sets_grow_to_any_size(spark):
+    rng = np.random.default_rng(3)
+    made = [[p for p in "fbdace" if rng.random() < 0.8] for _ in range(200)]
+    tables = frequent_sets(spark.createDataFrame([(b,) for b in made], "products ARRAY<STRING>"), 60)
+    counts = Counter(s for b in made for n in range(1, len(b) + 1) for s in combinations(sorted(b), n))
+    found = [{tuple(r["products"]): r["baskets"] for r in t.collect()} for t in tables]
+    expected = {s: n for s, n in counts.items() if n >= 60}
+    assert found == [{s: n for s, n in expected.items() if len(s) == size} for size in range(1, max(map(len, expected)) + 1)]
+    assert len(found) > 3
+
+
 def test_baskets_ignore_repeats_and_customers_without_segment(spark):
     day = dt.datetime(2024, 1, 1)
     lines = [(c, f"{c}{i}", day, 1, 1.0, p) for c in "AB" for i in range(10) for p in ("p", "q", "q")]

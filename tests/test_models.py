@@ -39,6 +39,17 @@ def test_native_series_matches_numpy(spark):
         assert got == pytest.approx(float(H.expected_purchases(t, x, tx, T, r, al, a, b)), rel=1e-9)
 
 
+def test_equal_histories_are_forecast_once(monkeypatch):
+    x, tx, T = np.array([[2.0, 30, 90], [0, 0, 40], [2, 30, 90], [2, 31, 90], [0, 0, 40]]).T
+    params = [np.full(5, v) for v in (0.45, 12.0, 0.9, 1.7)]
+    horizons = np.array([30.0, 1080.0])
+    alone = [H.expected_purchases(horizons, *row, 0.45, 12.0, 0.9, 1.7) for row in zip(x, tx, T, strict=True)]
+    seen, forecast = [], H.expected_purchases
+    monkeypatch.setattr(H, "expected_purchases", lambda t, x, *rest: seen.append(len(x)) or forecast(t, x, *rest))
+    assert H.purchase_curve(horizons, x, tx, T, *params) == pytest.approx(np.array(alone), rel=1e-13)
+    assert seen == [3]
+
+
 def test_forecast_laws():
     t = np.array([0.0, 1.0, 30.0, 90.0, 365.0, 1080.0])
     e = H.expected_purchases(t, 3.0, 50.0, 200.0, 0.45, 12.0, 0.9, 1.7)

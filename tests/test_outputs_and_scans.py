@@ -97,6 +97,13 @@ def test_csv_columns_may_change_order_between_files(spark, scratch_dir):
     assert (two.invoice_no, two.quantity, two.unit_price, two.description) == ("C536366", -2, 1.5, None)
 
 
+def test_each_time_is_taken_apart_once(spark, scratch_dir):
+    with open(f"{scratch_dir}/lines.csv", "w") as out:
+        out.write(HEADER + "536365,85123A,HOLDER,6,12/1/2010 8:26,2.55,17850,France\n")
+    lines = scan_transactions(spark, scratch_dir, "csv", RETAIL_EXPORT_NAMES)
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 1
+
+
 @pytest.mark.parametrize("quantity", ["1.5", " ", "six", "99999999999999999999"])
 def test_unreadable_quantities_raise(spark, scratch_dir, quantity):
     with open(f"{scratch_dir}/lines.csv", "w") as out:

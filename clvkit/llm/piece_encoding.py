@@ -3,16 +3,17 @@
 A merge vocabulary joins neighbouring symbols in order of their score.  The
 result is also the only sequence of pieces in which every two neighbours, merged
 again from single characters, come back as the same two pieces.  The encoder
-looks for that sequence from the left: an Aho-Corasick automaton gives the
-longest piece at each position, a piece that does not fit its left neighbour is
-shortened, and positions from which no sequence fits are marked so that they are
-never tried twice.
+looks for that sequence from the left: an Aho-Corasick automaton runs over the
+text and gives its longest pieces one after the other.  A piece that does not fit
+its left neighbour is shortened, and the automaton starts again behind it.
+Positions from which no sequence fits are marked so that they are never tried twice.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,7 @@ from clvkit.llm.word_cache import WORD_GAP, WordCache
 
 SPACE = "▁"  # stands for a space inside pieces
 MAX_PAIRS = 400_000
+WINDOW = 256  # characters that the automaton gets at once; it copies them at every start
 
 
 class PieceEncoder:
@@ -57,17 +59,18 @@ class PieceEncoder:
         if len(self._byte_id) != 256:
             raise ValueError("the vocabulary has no byte pieces for unknown characters")
         self._halves: dict[str, tuple[str, str]] = {}
-        reachable = {p for p in self._ids if self._merge(p) == [p]}
+        reachable = {p: p for p in self._ids if self._merge(p) == [p]}
+        self._shorter = {
+            p: next((reachable[p[:k]] for k in range(len(p) - 1, 0, -1) if p[:k] in reachable), None)
+            for p in reachable
+        }
         self._automaton = ahocorasick.Automaton()
         for piece in reachable:
             self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
         self._longest = max(map(len, reachable))
-        self._shorter = {
-            p: next((p[:k] for k in range(len(p) - 1, 0, -1) if p[:k] in reachable), None)
-            for p in reachable
-        }
-        self._fits: dict[tuple[str, str], bool] = {}
+        self._after: dict[tuple[str, str], str | None] = {}
+        self._unlisted = re.compile(f"([^{re.escape(''.join(self._letters))}])")
 
     def _merge(self, text: str) -> list[str]:
         """Merge single characters in order of score, leftmost first; for short strings."""
@@ -109,65 +112,79 @@ class PieceEncoder:
             else:
                 undone, right = order[right], self._halves[right][0]
 
-    def _compatible(self, left: str, right: str) -> bool:
-        known = self._fits.get((left, right))
-        if known is None:
-            if len(self._fits) >= MAX_PAIRS:
-                self._fits.clear()
-            known = self._fits[left, right] = self._fit(left, right)
-        return known
-
-    def _longest_at(self, text: str, at: int) -> str:
-        ahead = text[at : at + self._longest]
-        size = self._automaton.longest_prefix(ahead)
-        while ahead[:size] not in self._shorter:  # a path that ends inside a longer piece
-            size -= 1
-        return ahead[:size]
+    def _longest_after(self, left: str, piece: str | None) -> str | None:
+        """The longest start of ``piece``, itself included, that fits after ``left``."""
+        if len(self._after) >= MAX_PAIRS:
+            self._after.clear()
+        start = piece
+        while start is not None and left and not self._fit(left, start):
+            start = self._shorter[start]
+        self._after[left, piece] = start
+        return start
+
+    def _longest_from(self, text: str, at: int) -> Iterator[tuple[int, str]]:
+        """Last position and text of each longest piece from ``at`` on, window by window."""
+        while at < len(text):
+            start, whole = at, at + WINDOW >= len(text)
+            for end, piece in self._automaton.iter_long(text[start : start + WINDOW]):
+                if not whole and at - start > WINDOW - self._longest:
+                    break  # a longer piece may reach beyond the window
+                at = start + end + 1
+                yield at - 1, piece
 
     def _search(self, text: str) -> list[str]:
         """The pieces of a text whose characters are all known."""
-        size, shorter, fits = len(text), self._shorter, self._fits
-        failed = bytearray(size + 1)
+        after, longest_after = self._after, self._longest_after
+        longest_from = self._automaton.iter_long if len(text) <= WINDOW else self._longest_from
         found: list[str] = []
-        at, piece = 0, self._longest_at(text, 0)
-        while True:
-            if piece is None:  # nothing fits from here: return to the piece before
-                failed[at] = 1
-                piece = found.pop()
-                at -= len(piece)
-                piece = shorter[piece]
-                continue
-            end = at + len(piece)
-            if not failed[end]:
-                fit = not found or fits.get((found[-1], piece))
-                if fit or (fit is None and self._compatible(found[-1], piece)):
-                    found.append(piece)
-                    if end == size:
-                        return found
-                    at, piece = end, self._longest_at(text, end)
-                    continue
-            piece = shorter[piece]
+        failed: set[int] = set()
+        at, left, size = 0, "", len(text)
+        while at < size:
+            # The automaton runs on for as long as its longest pieces fit.
+            for end, longest in longest_from(text, at):
+                try:
+                    piece = after[left, longest]
+                except KeyError:
+                    piece = longest_after(left, longest)
+                if piece is not longest or (failed and end + 1 in failed):
+                    at = end + 1 - len(longest)
+                    break
+                found.append(longest)
+                left = longest
+            else:
+                break
+            while piece is None or at + len(piece) in failed:
+                if piece is None:  # nothing fits from here: return to the piece before
+                    failed.add(at)
+                    piece = found.pop()
+                    at -= len(piece)
+                    left = found[-1] if found else ""
+                piece = self._shorter[piece]
+                if piece is not None:
+                    try:
+                        piece = after[left, piece]
+                    except KeyError:
+                        piece = longest_after(left, piece)
+            found.append(piece)
+            at, left = at + len(piece), piece
+        return found
 
     def encode_word(self, text: str) -> list[int]:
         """Ids of a text that starts with its space sign."""
-        if self._letters.issuperset(text):
-            return [self._ids[p] for p in self._search(text)]
-        ids: list[int] = []
-        known = ""
-        for letter in [*text, ""]:
-            if letter in self._letters:
-                known += letter
-                continue
-            if known:
-                ids += [self._ids[p] for p in self._search(known)]
-                known = ""
+        known, *others = self._unlisted.split(text)
+        ids = [self._ids[p] for p in self._search(known)]
+        for letter, known in zip(others[::2], others[1::2]):
             ids += [self._byte_id[b] for b in letter.encode()]
+            ids += [self._ids[p] for p in self._search(known)]
         return ids
 
     @staticmethod
     def words(text: str) -> list[str]:
         """Parts of a text that encode on their own, each without its first space."""
-        return WORD_GAP.split(text.replace(SPACE, " ")) if text else []
+        text = text.replace(SPACE, " ")
+        if "  " in text or text.startswith(" "):
+            return WORD_GAP.split(text)
+        return text.split(" ") if text else []
 
     def encode(self, text: str) -> list[int]:
         return [i for w in self.words(text) for i in self.encode_word((" " + w).replace(" ", SPACE))]
@@ -207,13 +224,15 @@ def _lenient(raw: bytes) -> str:
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> tuple[PieceEncoder, WordCache]:
     encoder = PieceEncoder(path)
+    decimal = [str(i) for i in range(len(encoder.pieces))]
 
-    def both_ways(words: list[str]) -> Iterator[tuple[int, str, str]]:
+    def both_ways(words: list[str]) -> Iterator[tuple[str, str]]:
         for word in words:
             ids = encoder.encode_word((" " + word).replace(" ", SPACE))
-            yield len(ids), ",".join(map(str, ids)), encoder.decode_inner(ids)
+            yield ",".join([decimal[i] for i in ids]), encoder.decode_inner(ids)
 
-    return encoder, WordCache(both_ways, limit=300_000)
+    # Running text keeps bringing new words; with half the room a third more are encoded again.
+    return encoder, WordCache(both_ways, limit=600_000)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -230,11 +249,12 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 found = cache.results(encoder.words(text))
-                counts, ids, decoded = zip(*found) if found else ((), (), ())
+                ids = ",".join([i for i, _ in found])
+                decoded = [d for _, d in found]
                 rows.append(
                     (
-                        sum(counts),
-                        hashlib.sha256(",".join(ids).encode()).hexdigest(),
+                        ids.count(",") + 1 if ids else 0,
+                        hashlib.sha256(ids.encode()).hexdigest(),
                         hashlib.sha256("".join(decoded)[1:].encode()).hexdigest(),
                     )
                 )

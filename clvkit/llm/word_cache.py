@@ -28,13 +28,14 @@ class WordCache(dict):
         self._limit = limit
 
     def results(self, words: list[str]) -> list[Any]:
-        found = list(map(self.get, words))
-        if None in found:
-            missing = list({w for w, r in zip(words, found) if r is None})
+        missing = [w for w in set(words) if w not in self]
+        if missing:
             if len(self) + len(missing) > self._limit:
                 self.clear()
                 missing = list(set(words))
             new = dict(zip(missing, self._compute(missing)))
-            self.update((w, r) for w, r in new.items() if len(w) <= LONGEST)
-            found = [new[w] if w in new else self[w] for w in words]
-        return found
+            short = {w: r for w, r in new.items() if len(w) <= LONGEST}
+            self.update(short)
+            if len(short) < len(new):
+                return [new[w] if w in new else self[w] for w in words]
+        return list(map(self.__getitem__, words))

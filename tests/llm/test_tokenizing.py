@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from clvkit.llm.packing import CAPACITY, fullest_combination, pack_documents, padding, plan_windows, token_ids
-from clvkit.llm.piece_encoding import PieceEncoder, encode_and_decode
+from clvkit.llm.piece_encoding import PieceEncoder, _encoder, encode_and_decode
 from clvkit.llm.token_counts import count_document_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -56,6 +56,8 @@ def test_pieces_equal_the_library(docs):
         text = "".join(rng.choices(letters, k=rng.randrange(1, 25)))
         ids = library.encode(text)
         assert own.encode(text) == ids and own.decode(ids) == library.decode(ids)
+    unbroken = "".join(rng.choices(["the", "re", "on", "tion", "er", "漢", "=="], k=5000))
+    assert own.encode(unbroken) == library.encode(unbroken)
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
     expected = []
     for i, text in _texts(docs):
@@ -64,6 +66,16 @@ def test_pieces_equal_the_library(docs):
     assert [tuple(r) for r in encode_and_decode(docs, path).collect()] == expected
 
 
+def test_many_different_words_are_encoded_once(monkeypatch):
+    encoded = []
+    monkeypatch.setattr(PieceEncoder, "encode_word", lambda self, word: encoded.append(word) or [])
+    cache = _encoder.__wrapped__(f"{FOLDER}/piece_bpe_32k.model")[1]
+    for _ in range(2):
+        for start in range(0, 500_000, 1000):
+            cache.results([str(n) for n in range(start, start + 1000)])
+    assert len(encoded) == 500_000
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
 
